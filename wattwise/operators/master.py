@@ -17,7 +17,7 @@ all its half hours before looking at a reading.  Here the readings drive:
    ``(meter, regime, day)``: the *coverage* of each meter-day, small next to
    the readings;
 3. readings join the coverage on ``(meter, day)`` plus the exact half-open
-   range tests; both sides are hash partitioned on ``(meter, day)``;
+   range tests, so a heavily read meter spreads over its days;
 4. the load profile joins on its key and half hour.  It has a fixed size
    (half hours of the period times profile keys), so it is broadcast when its
    row count, measured first, is under a limit; otherwise it is shuffled;
@@ -108,12 +108,12 @@ def coverage(agreements: DataFrame, estimates: DataFrame, days: DayRange,
              open_ended: bool = False) -> DataFrame:
     """Agreement register and estimate pairs valid on each meter-day.
 
-    Both sides are hash partitioned on ``(meter, day)``; the join on
-    ``(meter, regime, day)`` and everything joined to it later on
-    ``(meter, day)`` reuse that partitioning.
+    Both inputs grow with the number of meters, not with readings, and are
+    joined on ``(meter, regime, day)``; no key of it is hot, since a meter has
+    only a few registers and intervals per day.
     """
-    a = agreement_days(agreements, days, open_ended).repartition(METER, "day")
-    e = estimate_days(estimates, days, open_ended).repartition(METER, "day")
+    a = agreement_days(agreements, days, open_ended)
+    e = estimate_days(estimates, days, open_ended)
     return a.join(e, [METER, "time_pattern_regime_id", "day"])
 
 
