@@ -32,25 +32,30 @@ def build_session(app_name: str = "wattwise", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach.  Only
     a local-mode session without the setting gets a fresh scratch folder, so
-    that tests and single-machine runs work out of the box.
+    that tests and single-machine runs work out of the box.  Spark's own
+    checkpoints go to a per-application folder beneath it.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a folder on shared storage")
-        configured = tempfile.mkdtemp(prefix="wattwise-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        current = sc.getCheckpointDir()
+        if current:
+            base = current.rstrip("/").rsplit("/", 1)[0]
+        elif sc.master.startswith("local"):
+            base = _LOCAL_SCRATCH.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="wattwise-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
 
 
 def storage_root(spark: SparkSession, source_root: str) -> str:

@@ -41,9 +41,17 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
+    """Replace only the partitions present in ``df``; others stay untouched.
+
+    A dynamic partition overwrite commits partition folders but leaves no
+    marker in the table folder, so one is added once the job has committed.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("compression", "zstd").partitionBy(*partition_by).parquet(path))
+    spark = df.sparkSession
+    marker, fs = _hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
