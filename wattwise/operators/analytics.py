@@ -100,16 +100,9 @@ def daily_peak_half_hour(master: DataFrame) -> DataFrame:
 
 
 def histogram_bin(value, width: float = HISTOGRAM_WIDTH):
-    """Bin number ``b`` with ``b * width <= value < (b + 1) * width``.
-
-    ``floor(value / width)`` alone can put a value sitting exactly on a bin
-    boundary into the lower bin through rounding; the two corrections make the
-    bin agree with its own lower edge ``b * width``.
-    """
+    """Bin number ``floor(value / width)``; a value on a boundary opens the upper bin."""
     v = F.col(value) if isinstance(value, str) else value
-    b = F.floor(v / width)
-    b = F.when(b * width > v, b - 1).otherwise(b)
-    return F.when((b + 1) * width <= v, b + 1).otherwise(b).cast("bigint")
+    return F.floor(v / width).cast("bigint")
 
 
 def elasticity_histogram(master: DataFrame, width: float = HISTOGRAM_WIDTH) -> DataFrame:

@@ -83,12 +83,10 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY {_DAY} ORDER BY total_actual DESC, settl
 """
 
 ELASTICITY_HISTOGRAM_SQL = f"""
-WITH e AS (SELECT demand_price_elasticity AS x, FLOOR(demand_price_elasticity / 0.1::DOUBLE) AS b0
-           FROM {_MASTER} WHERE {_FINITE_E}),
-     lowered AS (SELECT x, CASE WHEN b0 * 0.1::DOUBLE > x THEN b0 - 1 ELSE b0 END AS b1 FROM e),
-     binned AS (SELECT CAST(CASE WHEN (b1 + 1) * 0.1::DOUBLE <= x THEN b1 + 1 ELSE b1 END AS BIGINT) AS bin
-                FROM lowered)
-SELECT bin, bin * 0.1::DOUBLE AS bin_low, COUNT(*) AS n_rows FROM binned GROUP BY bin
+SELECT bin, bin * 0.1::DOUBLE AS bin_low, COUNT(*) AS n_rows
+FROM (SELECT CAST(FLOOR(demand_price_elasticity / 0.1::DOUBLE) AS BIGINT) AS bin
+      FROM {_MASTER} WHERE {_FINITE_E}) t
+GROUP BY bin
 """
 
 ELASTICITY_WEEKLY_BY_YEAR_SQL = f"""
