@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from wattwise.operators.master import LoadProfiles, demand_price_elasticity, loa
 from wattwise.operators.readings import stitch_shards
 from wattwise.session import storage_root
 from wattwise.sources.manifest import (
-    AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS, load_inputs,
+    AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS, load_input,
 )
 
 
@@ -21,26 +21,29 @@ class Inputs:
 
     spark: SparkSession
     root: str
+    _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
-    @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        return load_inputs(self.spark, self.root)
+    def table(self, name: str) -> DataFrame:
+        """One input under its contract, read on first use."""
+        if name not in self._tables:
+            self._tables[name] = load_input(self.spark, self.root, name)
+        return self._tables[name]
 
     @property
     def agreements(self) -> DataFrame:
-        return self.tables[AGREEMENTS]
+        return self.table(AGREEMENTS)
 
     @property
     def estimates(self) -> DataFrame:
-        return self.tables[ESTIMATES]
+        return self.table(ESTIMATES)
 
     @property
     def coefficients(self) -> DataFrame:
-        return self.tables[COEFFICIENTS]
+        return self.table(COEFFICIENTS)
 
     @property
     def shards(self) -> dict[str, DataFrame]:
-        return {name: self.tables[name] for name in READING_SHARDS}
+        return {name: self.table(name) for name in READING_SHARDS}
 
     @cached_property
     def profiles(self) -> LoadProfiles:
