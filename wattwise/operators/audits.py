@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattwise.functions.time import PERIOD_END, PERIOD_START, is_on_half_hour_grid, ts_literal
 from wattwise.operators.intervals import FAR_FUTURE, FLAGS, PROFILE_KEY, within
 from wattwise.operators.master import (
-    METER, READING, SHARE, TS, LoadProfiles, agreement_days, coverage, demand_price_elasticity,
+    METER, READING, SHARE, TS, LoadProfiles, agreement_days, coverage,
 )
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.sources.manifest import READING_SHARDS
@@ -280,38 +280,46 @@ def quarantine_reason(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reason", reason)
 
 
+LOSS_REASONS = ["no_agreement", "no_profile", "no_estimate", "zero_estimate"]
+
+
 def unmatched_readings(readings: DataFrame, agreements: DataFrame, estimates: DataFrame,
                        profiles: LoadProfiles) -> DataFrame:
     """Stitched readings without any master row, with the first reason they were lost.
 
-    The lost readings are found with an anti join on ``(meter, time)``;
-    reasons are decided by semi joins of their keys against the in-period
-    agreements, load profile and estimates, each keyed on ``(meter, day)``.
+    The stages a reading's half hour must pass are nested: an in-period
+    agreement, a positive share for it, a valid estimate, a positive half-hour
+    estimate (a master row).  Each stage is one join of the distinct reading
+    keys on ``(meter, day)``, tagged with its level; the highest level per key
+    names the first stage that failed.  No per-key join back is needed
+    between the stages, and the keys are shuffled once for all of them.
     """
-    master_keys = demand_price_elasticity(agreements, estimates, profiles, readings).select(METER, TS)
-    lost = readings.join(master_keys.distinct(), [METER, TS], "left_anti")
-    keyed = lost.filter(F.col(METER).isNotNull() & F.col(TS).isNotNull())
-    keys = keyed.select(METER, TS).distinct().withColumn("day", F.to_date(TS))
-
-    a = agreement_days(agreements, profiles.days)
-    with_agreement = keys.join(a, [METER, "day"]).filter(within(F.col(TS), "interval_start", "interval_end"))
-    with_profile = with_agreement.join(profiles.join_side(), [*PROFILE_KEY, TS, "day"])
-    d = coverage(agreements, estimates, profiles.days)
-    with_estimate = (keys.join(d, [METER, "day"])
-                     .filter(within(F.col(TS), "interval_start", "interval_end")
-                             & within(F.col(TS), "effective_from", "effective_to"))
-                     .join(profiles.join_side(), [*PROFILE_KEY, TS, "day"]))
-
-    def flag(df, name):
-        return df.select(METER, TS).distinct().withColumn(name, F.lit(True))
-
-    flagged = (keys.join(flag(with_agreement, "_a"), [METER, TS], "left")
-               .join(flag(with_profile, "_p"), [METER, TS], "left")
-               .join(flag(with_estimate, "_e"), [METER, TS], "left"))
-    reason = (F.when(F.col("_a").isNull(), "no_agreement").when(F.col("_p").isNull(), "no_profile")
-              .when(F.col("_e").isNull(), "no_estimate").otherwise("zero_estimate"))
-    reasons = flagged.select(METER, TS, reason.alias("reason"))
-    out = keyed.join(reasons, [METER, TS], "left").select(*READING_COLUMNS, "reason")
-    null_keys = lost.filter(F.col(METER).isNull() | F.col(TS).isNull()).select(
+    ts = F.col(TS)
+    keyed = readings.filter(F.col(METER).isNotNull() & ts.isNotNull()).withColumn("day", F.to_date(TS))
+    keys = keyed.select(METER, "day", TS).distinct()
+    shares = profiles.join_side()
+
+    with_agreement = (keys.join(agreement_days(agreements, profiles.days).hint("shuffle_hash"), [METER, "day"])
+                      .filter(within(ts, "interval_start", "interval_end")))
+    with_profile = with_agreement.join(shares, [*PROFILE_KEY, TS, "day"])
+    with_estimate = (keys.join(coverage(agreements, estimates, profiles.days).hint("shuffle_hash"), [METER, "day"])
+                     .filter(within(ts, "interval_start", "interval_end")
+                             & within(ts, "effective_from", "effective_to"))
+                     .join(shares, [*PROFILE_KEY, TS, "day"]))
+    matched = (with_estimate.groupBy(METER, "day", TS, *FLAGS)
+               .agg((F.avg(SHARE) * F.avg("estimated_annual_consumption")).alias("_estimate"))
+               .filter(F.col("_estimate") > 0))
+
+    def level(df: DataFrame, n: int) -> DataFrame:
+        return df.select(METER, "day", TS, F.lit(n).alias("_level"))
+
+    levels = (level(keys, 0).unionByName(level(with_agreement, 1)).unionByName(level(with_profile, 2))
+              .unionByName(level(with_estimate, 3)).unionByName(level(matched, 4)))
+    lost = (levels.groupBy(METER, "day", TS).agg(F.max("_level").alias("_level"))
+            .filter(F.col("_level") < 4))
+    reason = F.element_at(F.array(*[F.lit(r) for r in LOSS_REASONS]), F.col("_level") + 1)
+    # Both sides can be as large as the readings: a sort-merge join, never a broadcast.
+    out = keyed.join(lost.hint("merge"), [METER, "day", TS]).select(*READING_COLUMNS, reason.alias("reason"))
+    null_keys = readings.filter(F.col(METER).isNull() | ts.isNull()).select(
         *READING_COLUMNS, F.lit("null_key").alias("reason"))
     return out.unionByName(null_keys)

@@ -17,7 +17,10 @@ all its half hours before looking at a reading.  Here the readings drive:
    ``(meter, regime, day)``: the *coverage* of each meter-day, small next to
    the readings;
 3. readings join the coverage on ``(meter, day)`` plus the exact half-open
-   range tests, so a heavily read meter spreads over its days;
+   range tests, so a heavily read meter spreads over its days.  The join is
+   a shuffle hash join that builds the small coverage side of each partition
+   and streams the readings through it, so readings are never sorted and
+   never broadcast, whatever size the planner estimates for them;
 4. the load profile joins on its key and half hour.  It has a fixed size
    (half hours of the period times profile keys), so it is broadcast when its
    row count, measured first, is under a limit; otherwise it is shuffled;
@@ -162,7 +165,7 @@ def demand_price_elasticity(agreements: DataFrame, estimates: DataFrame, profile
     r = (readings.select(METER, TS, READING)
          .filter(F.col(METER).isNotNull() & F.col(TS).isNotNull())
          .withColumn("day", F.to_date(TS)))
-    j = (r.join(d, [METER, "day"]).filter(_in_force(open_ended))
+    j = (r.join(d.hint("shuffle_hash"), [METER, "day"]).filter(_in_force(open_ended))
          .join(profiles.join_side(), [*PROFILE_KEY, TS, "day"]))
     aggs = [F.avg(SHARE).alias(SHARE), F.avg(ANNUAL).alias(ANNUAL)]
     if register_sum:
