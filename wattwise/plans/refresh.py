@@ -174,11 +174,25 @@ def master_change_report(spark: SparkSession, root: str) -> DataFrame:
         .select("month_start", *[F.col(c).cast("bigint") for c in ("n_previous", "n_current", "n_added", "n_removed")]))
 
 
+def month_fingerprints(readings: DataFrame) -> DataFrame:
+    """Per month: row count and two order-free sums of 64-bit row hashes.
+
+    Equal fingerprints mean equal multisets of rows except with negligible
+    probability.  Computing them is a scan with partial aggregation: no rows
+    move, only one row per month and task.
+    """
+    h1 = F.xxhash64(*READING_COLUMNS).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second"), *READING_COLUMNS).cast("decimal(38,0)")
+    return readings.groupBy("month_start").agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"),
+                                              F.sum(h2).alias("h2"))
+
+
 def incremental_master_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored month-partitioned master up to date with changed reading extracts.
 
     The stitched readings of the last run are stored beside the master, by
-    month.  Months whose readings changed (as multisets) are rebuilt and
+    month, together with a fingerprint of each month.  Months whose current
+    fingerprint differs (added, removed or changed readings) are rebuilt and
     replaced with dynamic partition overwrite; other months are not written.
     The master of a month depends only on that month's readings, so this
     equals a full rebuild when only the extracts changed.  A month whose
@@ -188,7 +202,10 @@ def incremental_master_refresh(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     master_path = inputs.table_path("incremental/master")
     readings_path = inputs.table_path("incremental/readings")
-    current = inputs.readings().withColumn("month_start", month_start(TS))
+    prints_path = inputs.table_path("incremental/fingerprints")
+    checkpoint_dir(spark)
+    current = inputs.readings().withColumn("month_start", month_start(TS)).checkpoint(eager=True)
+    current_prints = month_fingerprints(current).checkpoint(eager=True)
 
     def build(readings: DataFrame) -> DataFrame:
         return _with_month(demand_price_elasticity(inputs.agreements, inputs.estimates, inputs.profiles,
@@ -197,29 +214,36 @@ def incremental_master_refresh(spark: SparkSession, root: str) -> DataFrame:
     def rebuild_all() -> None:
         replace_table(current, readings_path, ["month_start"])
         replace_table(build(read_table(spark, readings_path)), master_path, ["month_start"])
+        replace_table(current_prints, prints_path)
 
-    if not (table_is_complete(spark, master_path) and table_is_complete(spark, readings_path)):
+    stored = all(table_is_complete(spark, p) for p in (master_path, readings_path, prints_path))
+    if not stored:
         rebuild_all()
     else:
-        previous = read_table(spark, readings_path)
-        changes = multiset_changes(previous, current, [*READING_COLUMNS, "month_start"])
-        changed = [r[0] for r in changes.filter(F.col("n_previous") != F.col("n_current"))
-                   .select("month_start").distinct().collect()]
+        previous = read_table(spark, prints_path).alias("p")
+        diff = previous.join(current_prints.alias("c"), F.col("p.month_start").eqNullSafe(F.col("c.month_start")),
+                             "full_outer")
+        same = (F.col("p.n").eqNullSafe(F.col("c.n")) & F.col("p.h1").eqNullSafe(F.col("c.h1"))
+                & F.col("p.h2").eqNullSafe(F.col("c.h2")))
+        changed = [r[0] for r in diff.filter(~same)
+                   .select(F.coalesce("c.month_start", "p.month_start")).collect()]
         if changed:
-            checkpoint_dir(spark)
-            months = F.col("month_start").isin(changed) if None not in changed else (
-                F.col("month_start").isin([m for m in changed if m is not None]) | F.col("month_start").isNull())
-            fresh_readings = current.filter(months).checkpoint(eager=True)
+            known = [m for m in changed if m is not None]
+            months = F.col("month_start").isin(known)
+            if None in changed:
+                months = months | F.col("month_start").isNull()
+            fresh_readings = current.filter(months)
             fresh_master = build(fresh_readings).checkpoint(eager=True)
             had = {r[0] for r in read_table(spark, master_path).filter(months)
                    .select("month_start").distinct().collect()}
             has = {r[0] for r in fresh_master.select("month_start").distinct().collect()}
-            present = {r[0] for r in fresh_readings.select("month_start").distinct().collect()}
+            present = {r[0] for r in current_prints.select("month_start").collect()}
             if had - has or set(changed) - present:
                 rebuild_all()
             else:
                 replace_partitions(fresh_readings, readings_path, ["month_start"])
                 replace_partitions(fresh_master, master_path, ["month_start"])
+                replace_table(current_prints, prints_path)
     return read_table(spark, master_path).select(*MASTER_COLUMNS)
 
 

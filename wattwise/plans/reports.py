@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattwise.operators import analytics as an
 from wattwise.operators import audits as au
+from wattwise.operators import models as mo
 from wattwise.operators import rollups as ro
 from wattwise.operators import series as se
 from wattwise.operators import statistics as st
@@ -200,3 +201,28 @@ def coefficient_year_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def coefficient_missing_half_hours(spark: SparkSession, root: str) -> DataFrame:
     return au.coefficient_missing_half_hours(Inputs(spark, root).coefficients)
+
+
+# ---------------------------------------------------------------- models
+
+
+def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Meters grouped by the shape of their mean daily load."""
+    return mo.meter_load_clusters(Inputs(spark, root).readings())
+
+
+def reading_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Robust score of each stitched reading against its meter's normal level at that time of day."""
+    return mo.reading_anomaly_scores(Inputs(spark, root).readings())
+
+
+def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out master half hours with a learned consumption forecast."""
+    return mo.consumption_forecast(Inputs(spark, root).master())
+
+
+def profile_class_deviation_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean deviation per supply group and profile class."""
+    inputs = Inputs(spark, root)
+    return mo.profile_class_deviation_monthly(inputs.agreements, inputs.estimates, inputs.profiles,
+                                              inputs.readings())

@@ -6,7 +6,8 @@ and load profiles are static.  Each micro-batch:
 1. trims the rows of the second extract as the batch job does and drops
    repeats inside the batch;
 2. removes rows already stored by earlier batches (an anti join with NULLs
-   equal), which makes the stored readings the stitched series;
+   equal, reading only the months the batch touches), which makes the
+   stored readings the stitched series;
 3. builds the master rows of the new readings (a reading's master rows
    depend only on the reading and the static tables);
 4. writes readings, master rows and per-day partial sums into partitions
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from wattwise.functions.time import day_bucket
+from wattwise.functions.time import day_bucket, month_start
 from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, demand_price_elasticity
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.plans.context import Inputs
@@ -65,21 +66,28 @@ class MasterSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _trimmed(batch).alias("n")
+        rows = _trimmed(batch).withColumn("month_start", month_start(TS)).checkpoint(eager=True)
         if table_is_complete(spark, self.readings_path):
-            prior = read_table(spark, self.readings_path).filter(F.col("batch_id") < batch_id).alias("s")
+            # A repeat has the same time, hence the same month: only those
+            # months of earlier batches are read (partition pruning).
+            months = [r[0] for r in rows.select("month_start").distinct().collect()]
+            in_months = F.col("month_start").isin([m for m in months if m is not None])
+            if None in months:
+                in_months = in_months | F.col("month_start").isNull()
+            prior = (read_table(spark, self.readings_path)
+                     .filter(in_months & (F.col("batch_id") < batch_id)).alias("s"))
             same = None
             for c in READING_COLUMNS:
                 t = F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
                 same = t if same is None else same & t
-            rows = rows.join(prior, same, "left_anti")
-        new = rows.select(*READING_COLUMNS).checkpoint(eager=True)
+            rows = rows.alias("n").join(prior, same, "left_anti").select("n.*")
+        new = rows.checkpoint(eager=True)
         master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
-                                         self.inputs.profiles, new).checkpoint(eager=True)
+                                         self.inputs.profiles, new.select(*READING_COLUMNS)).checkpoint(eager=True)
         days = master.groupBy(day_bucket(TS).alias("a_date")).agg(
             F.sum(DEVIATION).alias("sum_e"), F.count(DEVIATION).alias("n_e"))
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        replace_partitions(new.select("*", tag), self.readings_path, ["batch_id"])
+        replace_partitions(new.select("*", tag), self.readings_path, ["month_start", "batch_id"])
         replace_partitions(master.select("*", tag), self.master_path, ["batch_id"])
         replace_partitions(days.select("*", tag), self.days_path, ["batch_id"])
 
