@@ -57,6 +57,9 @@ def test_full_refresh_is_idempotent(spark, sf001, tmp_path):
     assert first["load_input_tables"] == 7
     assert first["demand_price_elasticity"] == len(batch_master(spark, root))
     assert_same_rows(read_table(spark, f"{store}/demand_price_elasticity").collect(), master_first, "rerun")
+    stored_master = read_table(spark, f"{store}/demand_price_elasticity")
+    for name, build in refresh.ROLLUPS.items():
+        assert_same_rows(read_table(spark, f"{store}/{name}").collect(), build(stored_master).collect(), name)
 
 
 def test_refresh_after_interruption_replaces_partial_outputs(spark, sf001, tmp_path):

@@ -289,37 +289,41 @@ def unmatched_readings(readings: DataFrame, agreements: DataFrame, estimates: Da
 
     The stages a reading's half hour must pass are nested: an in-period
     agreement, a positive share for it, a valid estimate, a positive half-hour
-    estimate (a master row).  Each stage is one join of the distinct reading
-    keys on ``(meter, day)``, tagged with its level; the highest level per key
-    names the first stage that failed.  No per-key join back is needed
-    between the stages, and the keys are shuffled once for all of them.
+    estimate (a master row).  Each stage is one join of the readings on
+    ``(meter, day)``, tagged with its level; the highest level reached per
+    reading names the first stage that failed.  The readings are hash
+    partitioned on ``(meter, day)`` once; every stage, their union and the
+    final per-reading maximum reuse that partitioning, and no result is
+    joined back to the readings.
     """
     ts = F.col(TS)
-    keyed = readings.filter(F.col(METER).isNotNull() & ts.isNotNull()).withColumn("day", F.to_date(TS))
-    keys = keyed.select(METER, "day", TS).distinct()
+    # The filter states what the joins would infer, so every stage reads the
+    # same partitioned readings and Spark reuses that one shuffle.
+    keyed = (readings.filter(F.col(METER).isNotNull() & ts.isNotNull() & F.to_date(TS).isNotNull())
+             .withColumn("day", F.to_date(TS)).repartition(METER, "day"))
     shares = profiles.join_side()
+    row_key = [METER, "day", TS, READING]
 
-    with_agreement = (keys.join(agreement_days(agreements, profiles.days).hint("shuffle_hash"), [METER, "day"])
+    with_agreement = (keyed.join(agreement_days(agreements, profiles.days).hint("shuffle_hash"), [METER, "day"])
                       .filter(within(ts, "interval_start", "interval_end")))
     with_profile = with_agreement.join(shares, [*PROFILE_KEY, TS, "day"])
-    with_estimate = (keys.join(coverage(agreements, estimates, profiles.days).hint("shuffle_hash"), [METER, "day"])
+    with_estimate = (keyed.join(coverage(agreements, estimates, profiles.days).hint("shuffle_hash"), [METER, "day"])
                      .filter(within(ts, "interval_start", "interval_end")
                              & within(ts, "effective_from", "effective_to"))
                      .join(shares, [*PROFILE_KEY, TS, "day"]))
-    matched = (with_estimate.groupBy(METER, "day", TS, *FLAGS)
+    matched = (with_estimate.groupBy(*row_key, *FLAGS)
                .agg((F.avg(SHARE) * F.avg("estimated_annual_consumption")).alias("_estimate"))
                .filter(F.col("_estimate") > 0))
 
     def level(df: DataFrame, n: int) -> DataFrame:
-        return df.select(METER, "day", TS, F.lit(n).alias("_level"))
+        return df.select(*row_key, F.lit(n).alias("_level"))
 
-    levels = (level(keys, 0).unionByName(level(with_agreement, 1)).unionByName(level(with_profile, 2))
+    levels = (level(keyed, 0).unionByName(level(with_agreement, 1)).unionByName(level(with_profile, 2))
               .unionByName(level(with_estimate, 3)).unionByName(level(matched, 4)))
-    lost = (levels.groupBy(METER, "day", TS).agg(F.max("_level").alias("_level"))
+    lost = (levels.groupBy(*row_key).agg(F.max("_level").alias("_level"))
             .filter(F.col("_level") < 4))
     reason = F.element_at(F.array(*[F.lit(r) for r in LOSS_REASONS]), F.col("_level") + 1)
-    # Both sides can be as large as the readings: a sort-merge join, never a broadcast.
-    out = keyed.join(lost.hint("merge"), [METER, "day", TS]).select(*READING_COLUMNS, reason.alias("reason"))
+    out = lost.select(*READING_COLUMNS, reason.alias("reason"))
     null_keys = readings.filter(F.col(METER).isNull() | ts.isNull()).select(
         *READING_COLUMNS, F.lit("null_key").alias("reason"))
     return out.unionByName(null_keys)

@@ -84,6 +84,35 @@ def elasticity_by_agreement(master: DataFrame, grain: str) -> DataFrame:
     return bucketed(master, grain, aggs, having=present)
 
 
+def bucket_summary(master: DataFrame, grain: str) -> DataFrame:
+    """Every bucket measure of the roll-ups in one aggregation of the master.
+
+    The weekly refresh derives its eight tables from two such summaries, so
+    the master is scanned once per grain instead of once per table.
+    """
+    aggs = [F.avg(READING).alias(READING), F.avg(ESTIMATE).alias(ESTIMATE),
+            F.avg(DEVIATION).alias("avg_demand_price_elasticity")]
+    for flag, name in SEGMENTS:
+        aggs.append(F.avg(F.when(F.col(flag), F.col(DEVIATION))).alias(name))
+        aggs.append(F.bool_or(F.coalesce(F.col(flag), F.lit(False))).alias(f"has_{flag}"))
+    return bucketed(master, grain, aggs)
+
+
+def from_summary(summary: DataFrame) -> dict[str, DataFrame]:
+    """The four roll-ups of one grain, projected from its ``bucket_summary``."""
+    mean = summary.select("a_date", "avg_demand_price_elasticity")
+    present = None
+    for flag, _ in SEGMENTS:
+        t = F.col(f"has_{flag}")
+        present = t if present is None else present & t
+    return {
+        "actual_v_estimated": summary.select("a_date", READING, ESTIMATE),
+        "elasticity": mean,
+        "corrected_elasticity": corrected_elasticity(mean),
+        "elasticity_by_agreement": summary.filter(present).select("a_date", *[n for _, n in SEGMENTS]),
+    }
+
+
 def period_violations(master: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
     """Master rows outside ``[start, end)``, one per row; empty means the test passes."""
     ts = F.col(TS)

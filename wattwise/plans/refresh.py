@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattwise.functions.time import month_start
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
 # Roll-ups rebuilt from the stored master by the weekly refresh, in build order.
+# The refresh itself derives them from one summary per grain (see
+# ``rollups.bucket_summary``); these builders state each table on its own.
 ROLLUPS = {
     "actual_v_estimated_daily": lambda m: ro.actual_v_estimated(m, ro.DAILY),
     "actual_v_estimated_weekly": lambda m: ro.actual_v_estimated(m, ro.WEEKLY),
@@ -52,9 +54,13 @@ def _inputs_folder(store: str) -> str:
 
 
 def _store_and_count(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> tuple[DataFrame, int]:
-    replace_table(df, path, partition_by)
-    stored = read_table(spark, path)
-    return stored, stored.count()
+    """Store ``df`` and return the committed table with the number of rows written.
+
+    The count is observed while writing, so the stored table is not scanned again.
+    """
+    seen = Observation()
+    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return read_table(spark, path), int(seen.get["rows"])
 
 
 def load_input_tables_into(spark: SparkSession, root: str, store: str) -> list[tuple[str, int]]:
@@ -97,8 +103,14 @@ def run_full_refresh(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     inputs = Inputs(spark, _inputs_folder(store))
     master, n = _store_and_count(spark, inputs.master(), f"{store}/{MASTER}")
     counts.append((MASTER, n))
-    for name, build in ROLLUPS.items():
-        counts.append((name, _store_and_count(spark, build(master), f"{store}/{name}")[1]))
+    checkpoint_dir(spark)
+    tables = {}
+    for grain in (ro.DAILY, ro.WEEKLY):
+        summary = ro.bucket_summary(master, grain).checkpoint(eager=True)
+        for kind, df in ro.from_summary(summary).items():
+            tables[f"{kind}_{grain}"] = df
+    for name in ROLLUPS:
+        counts.append((name, _store_and_count(spark, tables[name], f"{store}/{name}")[1]))
     violations = ro.period_violations(master).count()
     counts.append((PERIOD_TEST, violations))
     if violations:
