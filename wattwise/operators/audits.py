@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwise.functions.time import PERIOD_END, PERIOD_START, is_on_half_hour_grid, ts_literal
-from wattwise.operators.intervals import FAR_FUTURE, FLAGS, PROFILE_KEY, within
+from wattwise.operators.intervals import FAR_FUTURE, FLAGS, PROFILE_KEY, bucket_of, within
 from wattwise.operators.master import (
-    METER, READING, SHARE, TS, LoadProfiles, agreement_days, coverage,
+    METER, READING, READING_BUCKET, SHARE, TS, LoadProfiles, agreement_days, coverage,
 )
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.sources.manifest import READING_SHARDS
@@ -290,27 +290,29 @@ def unmatched_readings(readings: DataFrame, agreements: DataFrame, estimates: Da
     The stages a reading's half hour must pass are nested: an in-period
     agreement, a positive share for it, a valid estimate, a positive half-hour
     estimate (a master row).  Each stage is one join of the readings on
-    ``(meter, day)``, tagged with its level; the highest level reached per
+    ``(meter, month)``, tagged with its level; the highest level reached per
     reading names the first stage that failed.  The readings are hash
-    partitioned on ``(meter, day)`` once; every stage, their union and the
+    partitioned on ``(meter, month)`` once; every stage, their union and the
     final per-reading maximum reuse that partitioning, and no result is
     joined back to the readings.
     """
     ts = F.col(TS)
     # The filter states what the joins would infer, so every stage reads the
     # same partitioned readings and Spark reuses that one shuffle.
-    keyed = (readings.filter(F.col(METER).isNotNull() & ts.isNotNull() & F.to_date(TS).isNotNull())
-             .withColumn("day", F.to_date(TS)).repartition(METER, "day"))
+    b = READING_BUCKET
+    keyed = (readings.filter(F.col(METER).isNotNull() & ts.isNotNull() & bucket_of(TS, b).isNotNull())
+             .withColumn(b, bucket_of(TS, b)).repartition(METER, b))
     shares = profiles.join_side()
-    row_key = [METER, "day", TS, READING]
+    row_key = [METER, b, TS, READING]
 
-    with_agreement = (keyed.join(agreement_days(agreements, profiles.days).hint("shuffle_hash"), [METER, "day"])
+    with_agreement = (keyed.join(agreement_days(agreements, profiles.days, unit=b).hint("shuffle_hash"), [METER, b])
                       .filter(within(ts, "interval_start", "interval_end")))
-    with_profile = with_agreement.join(shares, [*PROFILE_KEY, TS, "day"])
-    with_estimate = (keyed.join(coverage(agreements, estimates, profiles.days).hint("shuffle_hash"), [METER, "day"])
+    with_profile = with_agreement.join(shares, [*PROFILE_KEY, TS])
+    with_estimate = (keyed.join(coverage(agreements, estimates, profiles.days, unit=b).hint("shuffle_hash"),
+                                [METER, b])
                      .filter(within(ts, "interval_start", "interval_end")
                              & within(ts, "effective_from", "effective_to"))
-                     .join(shares, [*PROFILE_KEY, TS, "day"]))
+                     .join(shares, [*PROFILE_KEY, TS]))
     matched = (with_estimate.groupBy(*row_key, *FLAGS)
                .agg((F.avg(SHARE) * F.avg("estimated_annual_consumption")).alias("_estimate"))
                .filter(F.col("_estimate") > 0))

@@ -3,10 +3,11 @@
 Agreements and estimates are valid over half-open ``[start, end)`` intervals.
 Joining half-hourly facts to them on the meter alone would put a heavily read
 meter into one task and compare every reading with every interval of the
-meter.  Instead each interval row is replicated once per UTC day it touches,
-clipped to the days a load profile exists for, and joins use the equality key
-``(meter, day)`` plus the exact range test.  The replication costs a few
-hundred rows per interval, far fewer than the half hours it covers.
+meter.  Instead each interval row is replicated once per UTC month (or day)
+it touches, clipped to the days a load profile exists for, and joins use the
+equality key ``(meter, month)`` plus the exact range test.  The replication
+costs about one row per month of an interval, far fewer than the 1,400-odd
+half hours of each month.
 """
 
 from __future__ import annotations
@@ -50,12 +51,22 @@ class DayRange:
     last: str
 
 
+BUCKET_STEPS = {"day": "INTERVAL 1 DAY", "month": "INTERVAL 1 MONTH"}
+
+
+def bucket_of(ts, unit: str = "day") -> Column:
+    """The UTC day, or the first day of the UTC month, of a timestamp."""
+    d = F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+    return d if unit == "day" else F.trunc(d, "month")
+
+
 def explode_days(df: DataFrame, start: str, end: str, days: DayRange,
-                 open_ended: bool = False, day_col: str = "day") -> DataFrame:
-    """Replicate each ``[start, end)`` row once per UTC day it touches within ``days``.
+                 open_ended: bool = False, unit: str = "day") -> DataFrame:
+    """Replicate each ``[start, end)`` row once per UTC day (or month) it touches within ``days``.
 
-    Rows with a NULL start, a NULL end (unless ``open_ended``) or an empty
-    interval get no day and so can never match.
+    The bucket goes to a column named after ``unit``.  Rows with a NULL
+    start, a NULL end (unless ``open_ended``) or an empty interval get no
+    bucket and so can never match.
     """
     end_col = open_end(end, open_ended)
     first_day = F.greatest(F.to_date(F.col(start)), F.lit(days.first).cast("date"))
@@ -63,8 +74,9 @@ def explode_days(df: DataFrame, start: str, end: str, days: DayRange,
     last_day = F.least(F.to_date(end_col - F.expr("INTERVAL 1 MICROSECOND")),
                        F.lit(days.last).cast("date"))
     usable = (F.col(start) < end_col) & (first_day <= last_day)
+    first, last = bucket_of(first_day, unit), bucket_of(last_day, unit)
     return (df.filter(usable)
-              .withColumn(day_col, F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY")))))
+              .withColumn(unit, F.explode(F.sequence(first, last, F.expr(BUCKET_STEPS[unit])))))
 
 
 def within(ts: Column, start: str, end: str, open_ended: bool = False) -> Column:

@@ -13,18 +13,18 @@ Plan shape.  Written naively the model expands every agreement register into
 all its half hours before looking at a reading.  Here the readings drive:
 
 1. readings are de-duplicated (``stitch_shards``);
-2. agreement and estimate intervals are replicated per UTC day and joined on
-   ``(meter, regime, day)``: the *coverage* of each meter-day, small next to
-   the readings;
-3. readings join the coverage on ``(meter, day)`` plus the exact half-open
-   range tests, so a heavily read meter spreads over its days.  The join is
+2. agreement and estimate intervals are replicated per UTC month and joined
+   on ``(meter, regime, month)``: the *coverage* of each meter-month, about
+   one row per register and month, tiny next to the readings;
+3. readings join the coverage on ``(meter, month)`` plus the exact half-open
+   range tests, so a heavily read meter spreads over its months.  The join is
    a shuffle hash join that builds the small coverage side of each partition
    and streams the readings through it, so readings are never sorted and
    never broadcast, whatever size the planner estimates for them;
 4. the load profile joins on its key and half hour.  It has a fixed size
    (half hours of the period times profile keys), so it is broadcast when its
    row count, measured first, is under a limit; otherwise it is shuffled;
-5. the group-by contains ``(meter, day)``, so it reuses the join's
+5. the group-by contains ``(meter, month)``, so it reuses the join's
    partitioning and adds no shuffle.
 
 Grouping by the reading value as well is equivalent to grouping register
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from wattwise.functions.measures import half_hour_estimate, relative_deviation
 from wattwise.operators.intervals import (
-    FLAGS, PROFILE_KEY, DayRange, agreements_in_period, explode_days, within,
+    FLAGS, PROFILE_KEY, DayRange, agreements_in_period, bucket_of, explode_days, within,
 )
 
 TS = "settlement_timestamp_utc"
@@ -94,30 +94,36 @@ def load_profiles(coefficients: DataFrame,
                         int(rows) <= max_broadcast_rows)
 
 
-def agreement_days(agreements: DataFrame, days: DayRange, open_ended: bool = False) -> DataFrame:
-    """In-period agreement registers, one row per UTC day they cover."""
+# Readings meet their agreements and estimates per meter and UTC month.
+READING_BUCKET = "month"
+
+
+def agreement_days(agreements: DataFrame, days: DayRange, open_ended: bool = False,
+                   unit: str = "day") -> DataFrame:
+    """In-period agreement registers, one row per UTC day (or month) they cover."""
     a = agreements_in_period(agreements, open_ended=open_ended).select(
         METER, "register_id", *FLAGS, *PROFILE_KEY, "interval_start", "interval_end")
-    return explode_days(a, "interval_start", "interval_end", days, open_ended)
+    return explode_days(a, "interval_start", "interval_end", days, open_ended, unit)
 
 
-def estimate_days(estimates: DataFrame, days: DayRange, open_ended: bool = False) -> DataFrame:
-    """Annual estimates, one row per UTC day of their validity."""
+def estimate_days(estimates: DataFrame, days: DayRange, open_ended: bool = False,
+                  unit: str = "day") -> DataFrame:
+    """Annual estimates, one row per UTC day (or month) of their validity."""
     e = estimates.select(METER, "time_pattern_regime_id", "effective_from", "effective_to", ANNUAL)
-    return explode_days(e, "effective_from", "effective_to", days, open_ended)
+    return explode_days(e, "effective_from", "effective_to", days, open_ended, unit)
 
 
 def coverage(agreements: DataFrame, estimates: DataFrame, days: DayRange,
-             open_ended: bool = False) -> DataFrame:
-    """Agreement register and estimate pairs valid on each meter-day.
+             open_ended: bool = False, unit: str = "day") -> DataFrame:
+    """Agreement register and estimate pairs valid in each meter-day (or meter-month).
 
     Both inputs grow with the number of meters, not with readings, and are
-    joined on ``(meter, regime, day)``; no key of it is hot, since a meter has
-    only a few registers and intervals per day.
+    joined on ``(meter, regime, bucket)``; no key of it is hot, since a meter
+    has only a few registers and intervals at a time.
     """
-    a = agreement_days(agreements, days, open_ended)
-    e = estimate_days(estimates, days, open_ended)
-    return a.join(e, [METER, "time_pattern_regime_id", "day"])
+    a = agreement_days(agreements, days, open_ended, unit)
+    e = estimate_days(estimates, days, open_ended, unit)
+    return a.join(e, [METER, "time_pattern_regime_id", unit])
 
 
 def _in_force(open_ended: bool):
@@ -161,16 +167,17 @@ def demand_price_elasticity(agreements: DataFrame, estimates: DataFrame, profile
     ever.  ``register_sum`` makes the half-hour estimate the sum over register
     matches of annual estimate times share instead of the product of means.
     """
-    d = coverage(agreements, estimates, profiles.days, open_ended)
+    b = READING_BUCKET
+    d = coverage(agreements, estimates, profiles.days, open_ended, b)
     r = (readings.select(METER, TS, READING)
          .filter(F.col(METER).isNotNull() & F.col(TS).isNotNull())
-         .withColumn("day", F.to_date(TS)))
-    j = (r.join(d.hint("shuffle_hash"), [METER, "day"]).filter(_in_force(open_ended))
-         .join(profiles.join_side(), [*PROFILE_KEY, TS, "day"]))
+         .withColumn(b, bucket_of(TS, b)))
+    j = (r.join(d.hint("shuffle_hash"), [METER, b]).filter(_in_force(open_ended))
+         .join(profiles.join_side(), [*PROFILE_KEY, TS]))
     aggs = [F.avg(SHARE).alias(SHARE), F.avg(ANNUAL).alias(ANNUAL)]
     if register_sum:
         aggs.append(F.sum(half_hour_estimate(ANNUAL, SHARE)).alias(ESTIMATE))
-    g = j.groupBy(METER, "day", TS, *FLAGS, READING).agg(*aggs)
+    g = j.groupBy(METER, b, TS, *FLAGS, READING).agg(*aggs)
     if not register_sum:
         g = g.withColumn(ESTIMATE, half_hour_estimate(ANNUAL, SHARE))
     return (g.filter(F.col(ESTIMATE) > 0)
