@@ -125,3 +125,9 @@ def test_repeated_readings_do_not_change_master(spark, master):
     doubled = golden.READING_ROWS + golden.READING_ROWS
     again = master_of(golden.tables(spark, readings=doubled))
     assert_same_rows(again.collect(), master.collect(), "master with repeated readings")
+
+
+def test_partitioning_of_inputs_does_not_change_results(spark, master):
+    t = golden.tables(spark)
+    spread = {name: df.repartition(7) for name, df in t.items()}
+    assert_same_rows(master_of(spread).collect(), master.collect(), "repartitioned inputs")

@@ -142,3 +142,13 @@ def test_readings_merge_in_any_order_is_the_stitched_series(spark, sf001, tmp_pa
     assert refresh.merge_extract(spark, path, inputs.shards[READING_SHARDS[0]]) == 0
     assert read_table(spark, path).count() == len(stitched)
     assert_same_rows(refresh.readings_merge(spark, root).collect(), stitched, "merge job")
+
+
+def test_quarantine_and_clean_split_the_stitched_readings(spark, sf001, tmp_path):
+    from wattwise.plans import reports
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    quarantine = reports.reading_quarantine(spark, root).collect()
+    clean = reports.clean_readings(spark, root).collect()
+    stitched = Inputs(spark, root).readings().collect()
+    assert_same_rows([tuple(r)[:3] for r in quarantine] + [tuple(r) for r in clean], stitched, "split")
+    assert all(r.reason for r in quarantine)

@@ -152,19 +152,24 @@ def unmatched_readings(spark: SparkSession, root: str) -> DataFrame:
 def reading_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write clean and quarantined stitched readings; return the quarantine table.
 
-    The tagged readings are written once to a staging table and both outputs
-    are filtered from it, so the stitch runs once and the two tables are an
-    exact split of the same rows.
+    One job writes both tables as the two partitions ``status=clean`` and
+    ``status=quarantine`` of one folder, so the stitch runs once and the two
+    tables are an exact split of the same rows.  Each partition folder is a
+    Parquet table of its own.
     """
     inputs = Inputs(spark, root)
-    tagged_path = inputs.table_path("reading_quarantine_tagged")
-    replace_table(au.quarantine_reason(inputs.readings()), tagged_path)
-    tagged = read_table(spark, tagged_path)
-    clean_path = inputs.table_path("readings_clean")
-    quarantine_path = inputs.table_path("readings_quarantine")
-    replace_table(tagged.filter(F.col("reason").isNull()).drop("reason"), clean_path)
-    replace_table(tagged.filter(F.col("reason").isNotNull()), quarantine_path)
-    return read_table(spark, quarantine_path)
+    path = inputs.table_path("reading_quarantine")
+    tagged = au.quarantine_reason(inputs.readings())
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("status")
+    replace_table(tagged.select("*", status), path, ["status"])
+    stored = read_table(spark, path)
+    return stored.filter(F.col("status") == "quarantine").drop("status")
+
+
+def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The clean half of the last ``reading_quarantine`` run."""
+    stored = read_table(spark, Inputs(spark, root).table_path("reading_quarantine"))
+    return stored.filter(F.col("status") == "clean").drop("status", "reason")
 
 
 # ---------------------------------------------------------------- intervals
