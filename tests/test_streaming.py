@@ -33,3 +33,24 @@ def test_streaming_daily_elasticity_equals_batch(spark, sf001, tmp_path):
     got = streaming.streaming_daily_elasticity(spark, root).collect()
     expected = ro.elasticity(Inputs(spark, root).master(), ro.DAILY).collect()
     assert_same_rows(got, expected, "daily")
+
+
+def test_stream_restarts_after_a_batch_failed_midway(spark, sf001, tmp_path, monkeypatch):
+    import pytest
+    from wattwise.streaming import master_stream
+
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    real = master_stream.replace_partitions
+
+    def failing(df, path, partition_by):
+        # Simulated crash: the second batch stops after storing its readings.
+        if path.endswith("/master") and df.select("batch_id").first()[0] == 1:
+            raise RuntimeError("simulated executor loss")
+        return real(df, path, partition_by)
+
+    monkeypatch.setattr(master_stream, "replace_partitions", failing)
+    with pytest.raises(Exception):
+        streaming.streaming_master(spark, root)
+    monkeypatch.setattr(master_stream, "replace_partitions", real)
+    resumed = streaming.streaming_master(spark, root).collect()
+    assert_same_rows(resumed, batch_master(spark, root), "after restart")
