@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattwise.functions.time import month_start
+from wattwise.functions.time import PERIOD_END, PERIOD_START, month_start, ts_literal
 from wattwise.operators import rollups as ro
 from wattwise.operators.master import MASTER_COLUMNS, TS, demand_price_elasticity
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS, trim_shard
@@ -53,14 +53,23 @@ def _inputs_folder(store: str) -> str:
     return f"{store}/inputs"
 
 
-def _store_and_count(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> tuple[DataFrame, int]:
-    """Store ``df`` and return the committed table with the number of rows written.
+def _store_observed(spark: SparkSession, df: DataFrame, path: str, partition_by=(),
+                    **metrics) -> tuple[DataFrame, dict]:
+    """Store ``df``; return the committed table and metrics observed while writing.
 
-    The count is observed while writing, so the stored table is not scanned again.
+    ``rows`` (the number of rows written) is always observed, plus any
+    ``metrics`` given as name to aggregate column, so the stored table is not
+    scanned again to count it.
     """
     seen = Observation()
-    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
-    return read_table(spark, path), int(seen.get["rows"])
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(name) for name, c in metrics.items()]
+    replace_table(df.observe(seen, *aggs), path, partition_by)
+    return read_table(spark, path), dict(seen.get)
+
+
+def _store_and_count(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> tuple[DataFrame, int]:
+    stored, metrics = _store_observed(spark, df, path, partition_by)
+    return stored, int(metrics["rows"])
 
 
 def load_input_tables_into(spark: SparkSession, root: str, store: str) -> list[tuple[str, int]]:
@@ -97,12 +106,18 @@ def _refresh_outputs(store: str) -> list[str]:
 def run_full_refresh(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     """Weekly refresh: load inputs, build and store the master and its eight roll-ups,
     run the period test.  Every output is replaced; nothing from earlier runs is read.
+
+    The period test is counted while the master is written, as an observed
+    metric of that write, rather than by a second scan of the master.
     """
     store = storage_root(spark, root)
     counts = [(LOAD, len(load_input_tables_into(spark, root, store)))]
     inputs = Inputs(spark, _inputs_folder(store))
-    master, n = _store_and_count(spark, inputs.master(), f"{store}/{MASTER}")
-    counts.append((MASTER, n))
+    ts = F.col(TS)
+    outside = (ts < ts_literal(PERIOD_START)) | (ts >= ts_literal(PERIOD_END))
+    master, metrics = _store_observed(spark, inputs.master(), f"{store}/{MASTER}", violations=F.count_if(outside))
+    violations = int(metrics["violations"])
+    counts.append((MASTER, int(metrics["rows"])))
     checkpoint_dir(spark)
     tables = {}
     for grain in (ro.DAILY, ro.WEEKLY):
@@ -111,7 +126,6 @@ def run_full_refresh(spark: SparkSession, root: str) -> list[tuple[str, int]]:
             tables[f"{kind}_{grain}"] = df
     for name in ROLLUPS:
         counts.append((name, _store_and_count(spark, tables[name], f"{store}/{name}")[1]))
-    violations = ro.period_violations(master).count()
     counts.append((PERIOD_TEST, violations))
     if violations:
         log.warning("period test failed: %d master rows lie outside the period", violations)
