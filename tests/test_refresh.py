@@ -78,6 +78,30 @@ def test_refresh_after_interruption_replaces_partial_outputs(spark, sf001, tmp_p
     assert_same_rows(read_table(spark, master_path).collect(), batch_master(spark, root), "restarted master")
 
 
+def test_restart_keeps_finished_steps_of_the_same_inputs(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    expected = dict(refresh.full_refresh(spark, root).collect())
+    store = Inputs(spark, root).store.replace("file:", "")
+    master_files = sorted(os.listdir(os.path.join(store, "demand_price_elasticity")))
+    weekly = os.path.join(store, "elasticity_weekly")
+    # Made-up leftovers of a run stopped while writing one roll-up.
+    os.remove(os.path.join(weekly, "_SUCCESS"))
+    again = dict(refresh.refresh_after_interruption(spark, root).collect())
+    assert again == expected
+    assert sorted(os.listdir(os.path.join(store, "demand_price_elasticity"))) == master_files
+    stored_master = read_table(spark, os.path.join(store, "demand_price_elasticity"))
+    assert_same_rows(read_table(spark, weekly).collect(),
+                     refresh.ROLLUPS["elasticity_weekly"](stored_master).collect(), "rebuilt roll-up")
+
+
+def test_restart_rebuilds_everything_when_inputs_changed(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    refresh.full_refresh(spark, root).collect()
+    rewrite(root, READING_SHARDS[3], lambda t: t.slice(0, t.num_rows // 2))
+    again = dict(refresh.refresh_after_interruption(spark, root).collect())
+    assert again["demand_price_elasticity"] == len(batch_master(spark, root))
+
+
 def _partition_files(path: str) -> dict[str, list[str]]:
     path = path.replace("file:", "")
     return {os.path.basename(d): sorted(os.listdir(d)) for d in glob.glob(os.path.join(path, "month_start=*"))}

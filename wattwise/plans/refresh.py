@@ -9,6 +9,7 @@ otherwise have to recompute.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,10 +22,10 @@ from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS, trim_sha
 from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir, storage_root
 from wattwise.sources.manifest import (
-    INPUT_TABLES, READING_SHARDS, check_input_contract, load_input, require_contract,
+    INPUT_TABLES, READING_SHARDS, check_input_contract, input_path, load_input, require_contract,
 )
 from wattwise.sources.store import (
-    read_table, replace_partitions, replace_table, table_is_complete,
+    file_listing, read_table, replace_partitions, replace_table, table_is_complete,
 )
 
 log = logging.getLogger(__name__)
@@ -103,35 +104,88 @@ def _refresh_outputs(store: str) -> list[str]:
         f"{_inputs_folder(store)}/{name}.parquet" for name in INPUT_TABLES]
 
 
-def run_full_refresh(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+PROGRESS = "_refresh_progress"
+PROGRESS_SCHEMA = "fingerprint string, step string, row_count bigint, violations bigint"
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Hash of every input file's path, size and modification time (file metadata only)."""
+    entries = sorted(f"{p}|{size}|{mtime}" for name in INPUT_TABLES
+                     for p, size, mtime in file_listing(spark, input_path(root, name)))
+    return hashlib.sha1("\n".join(entries).encode()).hexdigest()
+
+
+def _write_progress(spark: SparkSession, store: str, fingerprint: str, done: dict) -> None:
+    rows = [(fingerprint, step, n, v) for step, (n, v) in done.items()]
+    replace_table(spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1), f"{store}/{PROGRESS}")
+
+
+def _read_progress(spark: SparkSession, store: str, fingerprint: str) -> dict:
+    path = f"{store}/{PROGRESS}"
+    if not table_is_complete(spark, path):
+        return {}
+    rows = read_table(spark, path).filter(F.col("fingerprint") == fingerprint).collect()
+    return {r.step: (int(r.row_count), int(r.violations)) for r in rows}
+
+
+def run_full_refresh(spark: SparkSession, root: str, resume: bool = False) -> list[tuple[str, int]]:
     """Weekly refresh: load inputs, build and store the master and its eight roll-ups,
-    run the period test.  Every output is replaced; nothing from earlier runs is read.
+    run the period test.
+
+    Every output is replaced from the current inputs.  Progress is recorded
+    after each step together with a fingerprint of the input files.  With
+    ``resume``, steps that a stopped run completed for the same inputs (and
+    whose tables are committed) are kept; everything else is rebuilt, and a
+    rebuilt master always brings rebuilt roll-ups.  Without ``resume`` nothing
+    from earlier runs is used.
 
     The period test is counted while the master is written, as an observed
     metric of that write, rather than by a second scan of the master.
     """
     store = storage_root(spark, root)
-    counts = [(LOAD, len(load_input_tables_into(spark, root, store)))]
-    inputs = Inputs(spark, _inputs_folder(store))
-    ts = F.col(TS)
-    outside = (ts < ts_literal(PERIOD_START)) | (ts >= ts_literal(PERIOD_END))
-    master, metrics = _store_observed(spark, inputs.master(), f"{store}/{MASTER}", violations=F.count_if(outside))
-    violations = int(metrics["violations"])
-    counts.append((MASTER, int(metrics["rows"])))
+    fingerprint = input_fingerprint(spark, root)
+    done = _read_progress(spark, store, fingerprint) if resume else {}
+    _write_progress(spark, store, fingerprint, done)
+
+    def finished(step: str, paths: list[str]) -> bool:
+        return step in done and all(table_is_complete(spark, p) for p in paths)
+
+    def record(step: str, n: int, violations: int = 0) -> None:
+        done[step] = (n, violations)
+        _write_progress(spark, store, fingerprint, done)
+
+    input_paths = [f"{_inputs_folder(store)}/{name}.parquet" for name in INPUT_TABLES]
+    if not finished(LOAD, input_paths):
+        record(LOAD, len(load_input_tables_into(spark, root, store)))
+        done.pop(MASTER, None)
+    master_path = f"{store}/{MASTER}"
+    if finished(MASTER, [master_path]):
+        master = read_table(spark, master_path)
+    else:
+        inputs = Inputs(spark, _inputs_folder(store))
+        ts = F.col(TS)
+        outside = (ts < ts_literal(PERIOD_START)) | (ts >= ts_literal(PERIOD_END))
+        master, metrics = _store_observed(spark, inputs.master(), master_path, violations=F.count_if(outside))
+        for name in ROLLUPS:
+            done.pop(name, None)
+        record(MASTER, int(metrics["rows"]), int(metrics["violations"]))
     checkpoint_dir(spark)
-    tables = {}
-    for grain in (ro.DAILY, ro.WEEKLY):
-        summary = ro.bucket_summary(master, grain).checkpoint(eager=True)
-        for kind, df in ro.from_summary(summary).items():
-            tables[f"{kind}_{grain}"] = df
+    summaries: dict[str, DataFrame] = {}
     for name in ROLLUPS:
-        counts.append((name, _store_and_count(spark, tables[name], f"{store}/{name}")[1]))
-    counts.append((PERIOD_TEST, violations))
+        if finished(name, [f"{store}/{name}"]):
+            continue
+        kind, grain = name.rsplit("_", 1)
+        if grain not in summaries:
+            summaries[grain] = ro.bucket_summary(master, grain).checkpoint(eager=True)
+        table = ro.from_summary(summaries[grain])[kind]
+        record(name, _store_and_count(spark, table, f"{store}/{name}")[1])
+    violations = done[MASTER][1]
     if violations:
         log.warning("period test failed: %d master rows lie outside the period", violations)
     else:
         log.info("period test passed")
-    return counts
+    return ([(LOAD, done[LOAD][0]), (MASTER, done[MASTER][0])]
+            + [(name, done[name][0]) for name in ROLLUPS] + [(PERIOD_TEST, violations)])
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -148,14 +202,15 @@ def incomplete_outputs(spark: SparkSession, root: str) -> list[str]:
 def refresh_after_interruption(spark: SparkSession, root: str) -> DataFrame:
     """Restart a refresh that stopped midway.
 
-    Outputs a stopped run left missing, uncommitted or stale are reported and
-    then every output is rebuilt from the current inputs with whole-table
-    replacement, so no table keeps rows of the stopped run or mixes runs.
+    Outputs a stopped run left missing or uncommitted are reported, then the
+    refresh resumes: steps the stopped run completed for the same input files
+    are kept, every other output is rebuilt with whole-table replacement, so
+    no table keeps rows of a partial write or mixes runs.
     """
     partial = incomplete_outputs(spark, root)
     if partial:
         log.warning("replacing %d incomplete outputs: %s", len(partial), ", ".join(partial))
-    return full_refresh(spark, root)
+    return spark.createDataFrame(run_full_refresh(spark, root, resume=True), COUNTS_SCHEMA)
 
 
 # ------------------------------------------------------------ month partitions

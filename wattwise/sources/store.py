@@ -23,6 +23,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Every file under ``path`` (recursively) with its size and modification time."""
+    hpath, fs = _hadoop_path(spark, path)
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return out
+
+
 def table_is_complete(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a committed table (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
