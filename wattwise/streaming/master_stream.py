@@ -111,16 +111,28 @@ def _state_folder(spark: SparkSession, root: str, name: str) -> str:
     return Inputs(spark, root).table_path(f"streaming/{name}")
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored table, or an empty one while no extract file has arrived."""
+    if table_is_complete(spark, path):
+        return read_table(spark, path)
+    return spark.createDataFrame([], schema)
+
+
 def streaming_master(spark: SparkSession, root: str) -> DataFrame:
     """Master rows built by the stream from all extract files processed so far."""
     sink = run_master_stream(spark, root, _state_folder(spark, root, "master"))
-    return read_table(spark, sink.master_path).select(*MASTER_COLUMNS)
+    schema = ("settlement_timestamp_utc timestamp_ntz, meter_point_id bigint, "
+              "percentage_of_annual_consumption double, estimated_annual_consumption double, "
+              "is_export boolean, is_charged_half_hourly boolean, is_variable boolean, "
+              "smart_meter_consumption double, estimated_half_hour_consumption double, "
+              "demand_price_elasticity double")
+    return _stored_or_empty(spark, sink.master_path, schema).select(*MASTER_COLUMNS)
 
 
 def streaming_daily_elasticity(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean deviation kept current by the stream, late rows included."""
     sink = run_master_stream(spark, root, _state_folder(spark, root, "daily"))
-    days = read_table(spark, sink.days_path)
+    days = _stored_or_empty(spark, sink.days_path, "a_date date, sum_e double, n_e bigint, batch_id bigint")
     out = days.groupBy("a_date").agg(F.sum("sum_e").alias("_s"), F.sum("n_e").alias("_n"))
     return out.select("a_date", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n"))
                       .alias("avg_demand_price_elasticity"))
