@@ -12,8 +12,10 @@ from tests.conftest import data_root
 from tests.support import assert_same_rows, duck
 from wattwise import streaming
 from wattwise.plans import core, core_sql, refresh, refresh_sql, reports, reports_sql
+from wattwise.streaming import stream_sql
 
-SQL = {**core_sql.SQL_BY_QUERY, **reports_sql.SQL_BY_QUERY, **refresh_sql.SQL_BY_QUERY}
+SQL = {**core_sql.SQL_BY_QUERY, **reports_sql.SQL_BY_QUERY, **refresh_sql.SQL_BY_QUERY,
+       **stream_sql.SQL_BY_QUERY}
 MODULES = [core, reports, refresh, streaming]
 
 

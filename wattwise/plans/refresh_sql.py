@@ -3,7 +3,7 @@
 The change report compares with an earlier stored state and has no entry.
 """
 
-from wattwise.plans.core_sql import DEMAND_PRICE_ELASTICITY_SQL, ELASTICITY_DAILY_SQL, SQL_BY_QUERY as CORE
+from wattwise.plans.core_sql import DEMAND_PRICE_ELASTICITY_SQL, SQL_BY_QUERY as CORE
 from wattwise.sources.manifest import INPUT_TABLES
 
 _EXPECTED = ",\n    ".join(f"('{t}', '{c}', {i})" for t, cols in INPUT_TABLES.items() for i, (c, _) in enumerate(cols))
@@ -47,6 +47,4 @@ SQL_BY_QUERY = {
     "master_by_month": MASTER_BY_MONTH_SQL,
     "incremental_master_refresh": DEMAND_PRICE_ELASTICITY_SQL,
     "readings_merge": CORE["stitch_shards"],
-    "streaming_master": DEMAND_PRICE_ELASTICITY_SQL,
-    "streaming_daily_elasticity": ELASTICITY_DAILY_SQL,
 }
