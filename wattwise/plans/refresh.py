@@ -10,6 +10,7 @@ otherwise have to recompute.
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +26,8 @@ from wattwise.sources.manifest import (
     INPUT_TABLES, READING_SHARDS, check_input_contract, input_path, load_input, require_contract,
 )
 from wattwise.sources.store import (
-    file_listing, read_table, replace_partitions, replace_table, table_is_complete,
+    file_listing, read_table, read_text, replace_partitions, replace_table, table_is_complete,
+    write_text,
 )
 
 log = logging.getLogger(__name__)
@@ -104,8 +106,7 @@ def _refresh_outputs(store: str) -> list[str]:
         f"{_inputs_folder(store)}/{name}.parquet" for name in INPUT_TABLES]
 
 
-PROGRESS = "_refresh_progress"
-PROGRESS_SCHEMA = "fingerprint string, step string, row_count bigint, violations bigint"
+PROGRESS = "_refresh_progress.json"
 
 
 def input_fingerprint(spark: SparkSession, root: str) -> str:
@@ -116,16 +117,21 @@ def input_fingerprint(spark: SparkSession, root: str) -> str:
 
 
 def _write_progress(spark: SparkSession, store: str, fingerprint: str, done: dict) -> None:
-    rows = [(fingerprint, step, n, v) for step, (n, v) in done.items()]
-    replace_table(spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1), f"{store}/{PROGRESS}")
+    """Record finished steps: a small JSON document, no Spark job."""
+    doc = {"fingerprint": fingerprint, "done": {step: list(v) for step, v in done.items()}}
+    write_text(spark, f"{store}/{PROGRESS}", json.dumps(doc))
 
 
 def _read_progress(spark: SparkSession, store: str, fingerprint: str) -> dict:
-    path = f"{store}/{PROGRESS}"
-    if not table_is_complete(spark, path):
+    """Finished steps recorded for these inputs; nothing if the record is missing or torn."""
+    text = read_text(spark, f"{store}/{PROGRESS}")
+    try:
+        doc = json.loads(text) if text else {}
+    except ValueError:
         return {}
-    rows = read_table(spark, path).filter(F.col("fingerprint") == fingerprint).collect()
-    return {r.step: (int(r.row_count), int(r.violations)) for r in rows}
+    if doc.get("fingerprint") != fingerprint:
+        return {}
+    return {step: (int(n), int(v)) for step, (n, v) in doc.get("done", {}).items()}
 
 
 def run_full_refresh(spark: SparkSession, root: str, resume: bool = False) -> list[tuple[str, int]]:

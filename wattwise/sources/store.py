@@ -34,6 +34,34 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (replacing it) through the cluster's file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        reader.close()
+
+
 def table_is_complete(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a committed table (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
