@@ -99,3 +99,17 @@ def test_approximate_quantiles_and_distinct_counts(spark):
             assert abs(rank - p * n) <= 0.01 * n + 1
         exact = len({r[1] for r in rows if r[0].date() == day})
         assert abs(counts[day] - exact) <= 0.05 * exact
+
+
+def test_robust_daily_elasticity_ends_on_identical_and_single_values(spark):
+    rows = [(dt.datetime(2023, 5, 1, 0, 30 * (i % 2)), 1, 1e-4, 2000.0, True, True, True, 0.2, 0.2, 0.1)
+            for i in range(7)]
+    rows.append((dt.datetime(2023, 5, 2), 1, 1e-4, 2000.0, True, True, True, 0.2, 0.2, 3.0))
+    out = {r.a_date: r for r in stx.robust_daily_elasticity(spark.createDataFrame(rows, MASTER_SCHEMA)).collect()}
+    assert out[dt.date(2023, 5, 2)].n_kept == 1 and out[dt.date(2023, 5, 2)].n_iterations == 0
+    assert out[dt.date(2023, 5, 1)].n_kept + out[dt.date(2023, 5, 1)].n_removed == 7
+
+
+def test_robust_daily_elasticity_of_nothing_is_empty(spark):
+    empty = spark.createDataFrame([], MASTER_SCHEMA)
+    assert stx.robust_daily_elasticity(empty).count() == 0
