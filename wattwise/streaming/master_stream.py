@@ -66,7 +66,7 @@ class MasterSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _trimmed(batch).withColumn("month_start", month_start(TS)).checkpoint(eager=True)
+        rows = _trimmed(batch).withColumn("month_start", month_start(TS))
         if table_is_complete(spark, self.readings_path):
             # A repeat has the same time, hence the same month: only those
             # months of earlier batches are read (partition pruning).
@@ -81,14 +81,21 @@ class MasterSink:
                 t = F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
                 same = t if same is None else same & t
             rows = rows.alias("n").join(prior, same, "left_anti").select("n.*")
-        new = rows.checkpoint(eager=True)
-        master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
-                                         self.inputs.profiles, new.select(*READING_COLUMNS)).checkpoint(eager=True)
-        days = master.groupBy(day_bucket(TS).alias("a_date")).agg(
-            F.sum(DEVIATION).alias("sum_e"), F.count(DEVIATION).alias("n_e"))
+        # Materialised once: the new rows must not be read from the table they are written to.
+        rows = rows.checkpoint(eager=True)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        replace_partitions(new.select("*", tag), self.readings_path, ["month_start", "batch_id"])
+        this_batch = F.col("batch_id") == batch_id
+        # Each output is written, then read back (one partition) as the next
+        # step's input, so nothing of the batch is computed twice.
+        replace_partitions(rows.select(*READING_COLUMNS, "month_start", tag), self.readings_path,
+                           ["month_start", "batch_id"])
+        new = read_table(spark, self.readings_path).filter(this_batch).select(*READING_COLUMNS)
+        master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
+                                         self.inputs.profiles, new)
         replace_partitions(master.select("*", tag), self.master_path, ["batch_id"])
+        stored = read_table(spark, self.master_path).filter(this_batch)
+        days = stored.groupBy(day_bucket(TS).alias("a_date")).agg(
+            F.sum(DEVIATION).alias("sum_e"), F.count(DEVIATION).alias("n_e"))
         replace_partitions(days.select("*", tag), self.days_path, ["batch_id"])
 
 
