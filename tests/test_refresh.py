@@ -47,6 +47,16 @@ def test_contract_check_stops_the_load(spark, sf001, tmp_path):
         refresh.load_input_tables(spark, root)
 
 
+def test_contract_check_reports_a_missing_file(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"), {"meter_register_agreement_interval"})
+    report = refresh.input_contract_check(spark, root).collect()
+    absent = {r.table_name for r in report if not r.present}
+    assert "estimated_annual_consumption_interval" in absent
+    assert "meter_register_agreement_interval" not in absent
+    with pytest.raises(MissingColumnsError):
+        refresh.load_input_tables(spark, root)
+
+
 def test_full_refresh_is_idempotent(spark, sf001, tmp_path):
     root = copy_inputs(sf001, str(tmp_path / "in"))
     first = dict(refresh.full_refresh(spark, root).collect())

@@ -7,6 +7,7 @@ dropped; a missing column is an error rather than a column of NULLs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +77,15 @@ def check_input_contract(spark: SparkSession, root: str) -> DataFrame:
     """One row per table and expected column: present and the type found.
 
     Only file footers are consulted (schema inference), no data is scanned.
+    A missing input file reports all of its columns as absent.
     """
     rows = []
     for name, columns in INPUT_TABLES.items():
-        found = {f.name: f.dataType.simpleString() for f in _raw(spark, root, name).schema.fields}
+        try:
+            schema = _raw(spark, root, name).schema
+        except AnalysisException:
+            schema = None
+        found = {f.name: f.dataType.simpleString() for f in schema.fields} if schema else {}
         for column, _ in columns:
             rows.append((name, column, column in found, found.get(column)))
     return spark.createDataFrame(
