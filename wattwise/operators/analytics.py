@@ -90,13 +90,17 @@ def day_of_week_elasticity(master: DataFrame) -> DataFrame:
 
 
 def daily_peak_half_hour(master: DataFrame) -> DataFrame:
-    """Per UTC day, the half hour with the highest total actual (earliest on ties)."""
+    """Per UTC day, the half hour with the highest total actual (earliest on ties).
+
+    Two aggregations: totals per half hour, then per day the largest
+    ``(total, -time)`` pair, which picks the earliest of tied half hours.
+    """
     per_ts = (master.groupBy(TS).agg(F.sum(READING).alias("total_actual"))
-              .filter(F.col("total_actual").isNotNull())
-              .withColumn("a_date", day_bucket(TS)))
-    w = Window.partitionBy("a_date").orderBy(F.col("total_actual").desc(), F.col(TS).asc())
-    return (per_ts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-            .select("a_date", F.col(TS).alias("peak_time"), "total_actual"))
+              .filter(F.col("total_actual").isNotNull()))
+    earlier_first = -F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), F.col(TS))
+    best = F.max(F.struct(F.col("total_actual").alias("t"), earlier_first.alias("o"), F.col(TS).alias("ts")))
+    return (per_ts.groupBy(day_bucket(TS).alias("a_date")).agg(best.alias("_best"))
+            .select("a_date", F.col("_best.ts").alias("peak_time"), F.col("_best.t").alias("total_actual")))
 
 
 def histogram_bin(value, width: float = HISTOGRAM_WIDTH):
