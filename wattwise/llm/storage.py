@@ -1,0 +1,21 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from wattwise.session import checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    Later steps start from the stored rows, so the loss of an executor never repeats what came
+    before.  Parquet takes a fraction of the space of ``checkpoint()`` for narrow rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
