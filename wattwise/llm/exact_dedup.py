@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from wattwise.llm.text import ids_and_texts
 from wattwise.session import checkpoint_dir
 
+LEAD = 32
+
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
                      normalise: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -45,10 +47,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .select("digest", F.ceil(F.col("count") / share).alias("cells")).checkpoint())
     ranged = (rows.join(F.broadcast(heavy), "digest", "left")
               .withColumn("cell", F.coalesce(F.pmod(F.xxhash64("id"), "cells"), F.lit(0)))
-              .repartitionByRange("text", "cell"))
+              # Splitters are sampled through the driver, so they hold a text's first bytes and digest, not all of it.
+              .withColumn("lead", F.substring("text", 1, LEAD))
+              .repartitionByRange("lead", "digest", "cell"))
 
     best = F.min if keep == "smallest" else F.max
-    run = Window.partitionBy("text", "cell")
+    run = Window.partitionBy("lead", "digest", "cell", "text")
     order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
     marked = ranged.select(
         "id", "cells", F.sha2("text", 256).alias("text_sha256"),
