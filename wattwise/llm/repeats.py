@@ -22,7 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from wattwise.llm.storage import stored
+from wattwise.llm.storage import stored, temporarily_stored
 from wattwise.llm.text import ids_and_texts
 
 CHUNK = 1 << 22
@@ -166,11 +166,13 @@ def remove_repeats(docs: DataFrame, units: type, size: int, search: Callable[[Re
                 yield pd.DataFrame({"row": batch["row"].to_numpy()[row], "doc": batch["doc"].to_numpy()[row], "key": key.view(np.int64),
                                     "region": region.view(np.int64), "low": low, "n": count})
 
-    found = stored(texts.mapInPandas(cut, "row long, doc binary, key long, region long, low long, n int"))
-    common = (found.groupBy("key").agg(F.count(F.lit(1)).alias("total"), (F.min("region") != F.max("region")).alias("mixed"))
-              .where("total > 1"))
-    shared = stored(found.join(common, "key").groupBy("key", "region", "doc", "low", "n", "total", "mixed")
-                    .agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("holder")))
+    with temporarily_stored(texts.mapInPandas(cut, "row long, doc binary, key long, region long, low long, n int")) as found:
+        common = (found.groupBy("key").agg(F.count(F.lit(1)).alias("total"), (F.min("region") != F.max("region")).alias("mixed"))
+                  .where("total > 1"))
+        # Dealt anew by more than the key, so that a very common anchor's segments don't stay in one task.
+        shared = stored(found.join(common, "key").repartition("key", "region", "doc")
+                        .groupBy("key", "region", "doc", "low", "n", "total", "mixed")
+                        .agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("holder")))
     kinds = shared.groupBy("key", "region").agg(
         F.sum("copies").alias("times"), F.first("mixed").alias("mixed"), F.first("total").alias("total"),
         F.min(F.struct("doc", "low", "n", "holder")).alias("one"))

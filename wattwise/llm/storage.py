@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +17,22 @@ def stored(df: DataFrame) -> DataFrame:
     Later steps start from the stored rows, so the loss of an executor never repeats what came
     before.  Parquet takes a fraction of the space of ``checkpoint()`` for narrow rows.
     """
+    return _write(df)[0]
+
+
+@contextmanager
+def temporarily_stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for rows that nothing reads after the block; their folder goes with it."""
+    rows, path = _write(df)
+    try:
+        yield rows
+    finally:
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _write(df: DataFrame) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
