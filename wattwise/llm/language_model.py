@@ -31,6 +31,8 @@ SHARD_TOKENS = 2_000_000
 SLICE = 2048
 END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
 START_CONTEXT = 0
+# Every shard sends these sums for each document that it knows words of.
+SUM_TYPES = {"score": "<f4", "base_score": "<f8", "n_known": "<u4"}
 
 
 def _codes(text: str) -> np.ndarray:
@@ -294,7 +296,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 for block, a, b in zip(shard.blocks, ends - shard.sizes, ends):
                     sums = [np.bincount(shard.doc[a:b], c[a:b]) for c in columns]
                     used = np.flatnonzero(sums[1]).astype("<u2")
-                    out.append((block, used.tobytes(), *(s[used].tobytes() for s in sums)))
+                    out.append((block, used.tobytes(), *(s[used].astype(SUM_TYPES[c]).tobytes() for c, s in zip(SUM_TYPES, sums))))
                 yield pd.DataFrame(out, columns=["block", "docs", "score", "base_score", "n_known"])
 
     scored = shards.where("shard >= 0").mapInPandas(predict, "block long, docs binary, score binary, base_score binary, n_known binary")
@@ -302,11 +304,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def gather(_: tuple, heads: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         head = heads.iloc[0]
-        sums = {c: np.zeros(len(head["ids"])) for c in ("score", "base_score", "n_known")}
+        sums = {c: np.zeros(len(head["ids"])) for c in SUM_TYPES}
         for part in parts.itertuples():
             used = np.frombuffer(part.docs, "<u2")
             for name, total in sums.items():
-                total[used] += np.frombuffer(getattr(part, name))
+                total[used] += np.frombuffer(getattr(part, name), SUM_TYPES[name])
         return pd.DataFrame({"id": head["ids"], "held_out": np.frombuffer(head["held"], np.uint8) > 0, "n_tokens": np.frombuffer(head["sizes"], "<u4").astype(np.int64),
                              "n_known": sums["n_known"].astype(np.int64), "train_tokens": int(known.get("tokens")),
                              "base_score": sums["base_score"], "score": sums["score"]})
