@@ -33,7 +33,7 @@ def rewrite(folder: str, name: str, transform) -> None:
 
 
 def batch_master(spark, root):
-    return Inputs(spark, root).master().collect()
+    return Inputs(spark, root).build_master().collect()
 
 
 def test_contract_check_stops_the_load(spark, sf001, tmp_path):
@@ -140,8 +140,7 @@ def test_incremental_refresh_rewrites_only_changed_months(spark, sf001, tmp_path
     unchanged = [m for m in before if m != "month_start=2023-08-01"]
     assert any(m in after for m in unchanged)
     for m in unchanged:
-        if m in after and m != "month_start=2023-09-01":
-            assert after[m] == before[m], m
+        assert after[m] == before[m], m
     third = refresh.incremental_master_refresh(spark, root)
     assert _partition_files(master_path) == after
     assert third.count() == second.count()
@@ -176,6 +175,49 @@ def test_readings_merge_in_any_order_is_the_stitched_series(spark, sf001, tmp_pa
     assert refresh.merge_extract(spark, path, inputs.shards[READING_SHARDS[0]]) == 0
     assert read_table(spark, path).count() == len(stitched)
     assert_same_rows(refresh.readings_merge(spark, root).collect(), stitched, "merge job")
+    merged = _partition_files(inputs.table_path("readings_merge"))
+    assert refresh.readings_merge(spark, root).count() == len(stitched)
+    assert _partition_files(inputs.table_path("readings_merge")) == merged
+
+
+def test_restart_mends_a_master_that_lost_a_file_but_kept_its_marker(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    expected = dict(refresh.full_refresh(spark, root).collect())
+    master_path = f"{Inputs(spark, root).store}/demand_price_elasticity".replace("file:", "")
+    os.remove(glob.glob(os.path.join(master_path, "*.parquet"))[0])
+    assert dict(refresh.refresh_after_interruption(spark, root).collect()) == expected
+    assert_same_rows(read_table(spark, master_path).collect(), batch_master(spark, root), "mended master")
+
+
+def test_jobs_on_empty_readings_give_empty_tables(spark, sf001, tmp_path):
+    from wattwise.plans import reports
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    for name in READING_SHARDS:
+        rewrite(root, name, lambda t: t.slice(0, 0))
+    for job in (refresh.master_by_month, refresh.incremental_master_refresh, reports.reading_quarantine,
+                reports.unmatched_readings, refresh.readings_merge):
+        assert job(spark, root).count() == 0
+
+
+def test_rollups_reuse_the_stored_master_until_an_input_changes(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    first = dict(refresh.refresh_rollups(spark, root).collect())
+    master_path = f"{Inputs(spark, root).store}/demand_price_elasticity".replace("file:", "")
+    files = sorted(os.listdir(master_path))
+    assert dict(refresh.refresh_rollups(spark, root).collect()) == first
+    assert sorted(os.listdir(master_path)) == files
+    rewrite(root, READING_SHARDS[3], lambda t: t.slice(0, t.num_rows // 2))
+    assert Inputs(spark, root).stored_master() is None
+    refresh.refresh_rollups(spark, root)
+    assert_same_rows(read_table(spark, master_path).collect(), batch_master(spark, root), "rebuilt master")
+
+
+def test_tested_refresh_reports_its_steps(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    rows = {r.step: (r.outcome, r.row_count) for r in refresh.tested_refresh(spark, root).collect()}
+    violations = core.period_violations(spark, root).count()
+    assert len(rows) == 10 and rows["period_violations"] == ("failure" if violations else "success", violations)
+    assert all(rows[name][0] == ("skipped" if violations else "success") for name in refresh.ROLLUPS)
 
 
 def test_quarantine_and_clean_split_the_stitched_readings(spark, sf001, tmp_path):

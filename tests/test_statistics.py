@@ -107,7 +107,13 @@ def test_robust_daily_elasticity_ends_on_identical_and_single_values(spark):
     rows.append((dt.datetime(2023, 5, 2), 1, 1e-4, 2000.0, True, True, True, 0.2, 0.2, 3.0))
     out = {r.a_date: r for r in stx.robust_daily_elasticity(spark.createDataFrame(rows, MASTER_SCHEMA)).collect()}
     assert out[dt.date(2023, 5, 2)].n_kept == 1 and out[dt.date(2023, 5, 2)].n_iterations == 0
-    assert out[dt.date(2023, 5, 1)].n_kept + out[dt.date(2023, 5, 1)].n_removed == 7
+    assert (out[dt.date(2023, 5, 1)].n_kept, out[dt.date(2023, 5, 1)].n_removed) == (7, 0)
+
+
+def test_clipping_keeps_equal_values(spark):
+    rows = [(dt.datetime(2023, 5, n), 1, 1e-4, 2000.0, True, True, True, 0.2, 0.2, 0.1) for n in range(1, 31) for _ in range(n)]
+    out = stx.robust_daily_elasticity(spark.createDataFrame(rows, MASTER_SCHEMA)).collect()
+    assert {(r.a_date.day, r.robust_mean, r.n_kept, r.n_removed) for r in out} == {(n, 0.1, n, 0) for n in range(1, 31)}
 
 
 def test_robust_daily_elasticity_of_nothing_is_empty(spark):

@@ -54,3 +54,14 @@ def test_stream_restarts_after_a_batch_failed_midway(spark, sf001, tmp_path, mon
     monkeypatch.setattr(master_stream, "replace_partitions", real)
     resumed = streaming.streaming_master(spark, root).collect()
     assert_same_rows(resumed, batch_master(spark, root), "after restart")
+
+
+def test_stream_reads_extracts_that_are_folders_of_part_files(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"), {AGREEMENTS, ESTIMATES, COEFFICIENTS})
+    # The first extract has no rows, so the stream begins with a batch that yields no master rows.
+    for i, name in enumerate(READING_SHARDS):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.limit(0).coalesce(1) if i == 0 else rows.repartition(2)).write.parquet(f"{root}/{name}.parquet")
+    got = streaming.streaming_master(spark, root).collect()
+    assert len(got) > 0
+    assert_same_rows(got, batch_master(spark, root), "folders")

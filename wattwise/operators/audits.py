@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattwise.functions.time import PERIOD_END, PERIOD_START, is_on_half_hour_grid, ts_literal
-from wattwise.operators.intervals import FAR_FUTURE, FLAGS, PROFILE_KEY, bucket_of, within
+from wattwise.operators.intervals import FAR_FUTURE, FLAGS, PROFILE_KEY, DayRange, bucket_of, within
 from wattwise.operators.master import (
-    METER, READING, READING_BUCKET, SHARE, TS, LoadProfiles, agreement_days, coverage,
+    METER, READING, READING_BUCKET, SHARE, TS, LoadProfiles, agreement_days, estimate_days,
 )
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.sources.manifest import READING_SHARDS
@@ -287,45 +287,35 @@ def unmatched_readings(readings: DataFrame, agreements: DataFrame, estimates: Da
                        profiles: LoadProfiles) -> DataFrame:
     """Stitched readings without any master row, with the first reason they were lost.
 
-    The stages a reading's half hour must pass are nested: an in-period
-    agreement, a positive share for it, a valid estimate, a positive half-hour
-    estimate (a master row).  Each stage is one join of the readings on
-    ``(meter, month)``, tagged with its level; the highest level reached per
-    reading names the first stage that failed.  The readings are hash
-    partitioned on ``(meter, month)`` once; every stage, their union and the
-    final per-reading maximum reuse that partitioning, and no result is
-    joined back to the readings.
+    The stages a reading's half hour must pass are nested: an in-period agreement, a positive share
+    for it, a valid estimate, a positive half-hour estimate (a master row).  One chain of left joins
+    keeps every reading beside what it found at each stage, and one aggregate per reading takes the
+    furthest stage reached.  Agreements and estimates are paired per meter and month beforehand, so
+    the readings move once.
     """
-    ts = F.col(TS)
-    # The filter states what the joins would infer, so every stage reads the
-    # same partitioned readings and Spark reuses that one shuffle.
-    b = READING_BUCKET
-    keyed = (readings.filter(F.col(METER).isNotNull() & ts.isNotNull() & bucket_of(TS, b).isNotNull())
-             .withColumn(b, bucket_of(TS, b)).repartition(METER, b))
-    shares = profiles.join_side()
-    row_key = [METER, b, TS, READING]
-
-    with_agreement = (keyed.join(agreement_days(agreements, profiles.days, unit=b).hint("shuffle_hash"), [METER, b])
-                      .filter(within(ts, "interval_start", "interval_end")))
-    with_profile = with_agreement.join(shares, [*PROFILE_KEY, TS])
-    with_estimate = (keyed.join(coverage(agreements, estimates, profiles.days, unit=b).hint("shuffle_hash"),
-                                [METER, b])
-                     .filter(within(ts, "interval_start", "interval_end")
-                             & within(ts, "effective_from", "effective_to"))
-                     .join(shares, [*PROFILE_KEY, TS]))
-    matched = (with_estimate.groupBy(*row_key, *FLAGS)
-               .agg((F.avg(SHARE) * F.avg("estimated_annual_consumption")).alias("_estimate"))
-               .filter(F.col("_estimate") > 0))
-
-    def level(df: DataFrame, n: int) -> DataFrame:
-        return df.select(*row_key, F.lit(n).alias("_level"))
-
-    levels = (level(keyed, 0).unionByName(level(with_agreement, 1)).unionByName(level(with_profile, 2))
-              .unionByName(level(with_estimate, 3)).unionByName(level(matched, 4)))
-    lost = (levels.groupBy(*row_key).agg(F.max("_level").alias("_level"))
-            .filter(F.col("_level") < 4))
-    reason = F.element_at(F.array(*[F.lit(r) for r in LOSS_REASONS]), F.col("_level") + 1)
-    out = lost.select(*READING_COLUMNS, reason.alias("reason"))
+    ts, b = F.col(TS), READING_BUCKET
+    first, last = readings.agg(F.min(F.to_date(TS)), F.max(F.to_date(TS))).first()
     null_keys = readings.filter(F.col(METER).isNull() | ts.isNull()).select(
         *READING_COLUMNS, F.lit("null_key").alias("reason"))
-    return out.unionByName(null_keys)
+    if first is None:
+        return null_keys
+    # The readings' own days bound the months: an agreement counts whether or not a profile covers it.
+    days = DayRange(str(first), str(last))
+    terms = agreement_days(agreements, days, unit=b).join(
+        estimate_days(estimates, days, unit=b), [METER, "time_pattern_regime_id", b], "left")
+    keyed = readings.filter(F.col(METER).isNotNull() & ts.isNotNull()).withColumn(b, bucket_of(TS, b)).alias("r")
+    in_force = ((F.col(f"r.{METER}") == F.col(f"t.{METER}")) & (F.col(f"r.{b}") == F.col(f"t.{b}"))
+                & within(F.col(f"r.{TS}"), "t.interval_start", "t.interval_end"))
+    found = keyed.join(terms.alias("t").hint("shuffle_hash"), in_force, "left").select(
+        "r.*", *[f"t.{c}" for c in (*FLAGS, *PROFILE_KEY, "interval_start", "effective_from", "effective_to",
+                                    "estimated_annual_consumption")])
+    matched = found.join(profiles.join_side().select(*PROFILE_KEY, TS, SHARE), [*PROFILE_KEY, TS], "left")
+    valid = F.col(SHARE).isNotNull() & F.coalesce(within(ts, "effective_from", "effective_to"), F.lit(False))
+    estimate = F.avg(F.when(valid, F.col(SHARE))) * F.avg(F.when(valid, F.col("estimated_annual_consumption")))
+    level = (F.when(F.coalesce(estimate > 0, F.lit(False)), 4).when(F.max(valid), 3).when(F.count(SHARE) > 0, 2)
+             .when(F.count("interval_start") > 0, 1).otherwise(0))
+    row_key = [METER, b, TS, READING]
+    lost = (matched.groupBy(*row_key, *FLAGS).agg(level.alias("_level"))
+            .groupBy(*row_key).agg(F.max("_level").alias("_level")).filter(F.col("_level") < 4))
+    reason = F.element_at(F.array(*[F.lit(r) for r in LOSS_REASONS]), F.col("_level") + 1)
+    return lost.select(*READING_COLUMNS, reason.alias("reason")).unionByName(null_keys)

@@ -110,3 +110,19 @@ def gap_filled_readings(readings: DataFrame, max_gap: int = MAX_FILLED_GAP) -> D
         (F.col(READING) + (F.col("_next_value") - F.col(READING)) * F.col("_i") / (F.col("_k") + 1)).alias(READING),
         F.lit(True).alias("filled"))
     return present.select(METER, TS, READING, F.lit(False).alias("filled")).unionByName(filled)
+
+
+def net_consumption(registers: DataFrame) -> DataFrame:
+    """Import minus export per meter and half hour from readings by register.
+
+    Several different values of one register, direction and half hour count as their mean; repeats
+    change nothing.  Rows with a NULL or a reading that isn't finite are left out.  A direction without
+    readings is NULL and counts as 0 in the net.
+    """
+    key = [METER, TS, "register_id", "is_export"]
+    value = F.col(READING)
+    used = registers.select(*key, READING).dropna().filter(~F.isnan(value) & (F.abs(value) < float("inf")))
+    each = used.distinct().groupBy(*key).agg(F.avg(READING).alias("v"))
+    sums = each.groupBy(METER, TS).agg(F.sum(F.when(~F.col("is_export"), F.col("v"))).alias("import_consumption"),
+                                       F.sum(F.when(F.col("is_export"), F.col("v"))).alias("export_consumption"))
+    return sums.withColumn("net_consumption", F.coalesce("import_consumption", F.lit(0.0)) - F.coalesce("export_consumption", F.lit(0.0)))

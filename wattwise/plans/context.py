@@ -11,8 +11,14 @@ from wattwise.operators.master import LoadProfiles, demand_price_elasticity, loa
 from wattwise.operators.readings import stitch_shards
 from wattwise.session import storage_root
 from wattwise.sources.manifest import (
-    AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS, load_input,
+    AGREEMENTS, COEFFICIENTS, ESTIMATES, INPUT_TABLES, READING_SHARDS, input_path, load_input,
 )
+from wattwise.sources.store import files_fingerprint, read_table, table_record
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Fingerprint of the seven inputs' files (see ``files_fingerprint``)."""
+    return files_fingerprint(spark, [input_path(root, name) for name in INPUT_TABLES])
 
 
 @dataclass
@@ -53,7 +59,23 @@ class Inputs:
         """The stitched reading series."""
         return stitch_shards(self.shards)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return input_fingerprint(self.spark, self.root)
+
+    def stored_master(self) -> DataFrame | None:
+        """The stored master if it is whole and was built from the inputs as they are now."""
+        record = table_record(self.spark, self.table_path("demand_price_elasticity"))
+        if record is None or record["built_from"] != self.fingerprint:
+            return None
+        return read_table(self.spark, self.table_path("demand_price_elasticity"))
+
     def master(self, **options) -> DataFrame:
+        """The master table: the stored one if it is current, a lazy plan otherwise or for a variant."""
+        current = None if options else self.stored_master()
+        return self.build_master(**options) if current is None else current
+
+    def build_master(self, **options) -> DataFrame:
         """The master table as a lazy plan (see ``demand_price_elasticity``)."""
         return demand_price_elasticity(self.agreements, self.estimates, self.profiles,
                                        self.readings(), **options)

@@ -7,13 +7,17 @@ earlier contents) and return the committed table read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattwise.operators import master as m
 from wattwise.operators import rollups as r
 from wattwise.operators.intervals import agreements_in_period as _agreements_in_period
 from wattwise.plans.context import Inputs
-from wattwise.sources.store import read_table, replace_table
+from wattwise.sources.store import read_table, replace_table, stored
+
+log = logging.getLogger(__name__)
 
 
 def _stored(inputs: Inputs, name: str, df: DataFrame) -> DataFrame:
@@ -53,7 +57,9 @@ def meter_half_hour_estimates(spark: SparkSession, root: str) -> DataFrame:
 def demand_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the master table; return it read back."""
     inputs = Inputs(spark, root)
-    return _stored(inputs, "demand_price_elasticity", inputs.master())
+    if inputs.stored_master() is None:
+        replace_table(inputs.build_master(), inputs.table_path("demand_price_elasticity"), built_from=inputs.fingerprint)
+    return inputs.stored_master()
 
 
 def actual_v_estimated_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -101,5 +107,11 @@ def elasticity_by_agreement_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Master rows outside 2023; the data test passes when this is empty."""
-    return r.period_violations(Inputs(spark, root).master())
+    """Master rows outside 2023; the data test passes when this is empty, and its outcome is logged."""
+    found = stored(r.period_violations(Inputs(spark, root).master()))
+    count = found.count()
+    if count:
+        log.error("period test failed: %d master rows lie outside the period", count)
+    else:
+        log.info("period test passed")
+    return found

@@ -137,17 +137,12 @@ FROM ({ELASTICITY_WEEKLY_SQL}) w
 
 
 def _by_agreement(bucket: str) -> str:
-    segments = []
-    for flag, name in (("is_export", "adpe_export"), ("is_charged_half_hourly", "adpe_half_hour"),
-                       ("is_variable", "adpe_variable")):
-        segments.append(f"""{name}_t AS (
-    SELECT {bucket} AS a_date, AVG(demand_price_elasticity) AS {name}
-    FROM master WHERE {flag} GROUP BY 1)""")
+    flags = {"is_export": "adpe_export", "is_charged_half_hourly": "adpe_half_hour", "is_variable": "adpe_variable"}
+    means = ", ".join(f"AVG(demand_price_elasticity) FILTER ({flag}) AS {name}" for flag, name in flags.items())
     return f"""
-WITH master AS ({DEMAND_PRICE_ELASTICITY_SQL}),
-{", ".join(segments)}
-SELECT a_date, adpe_export, adpe_half_hour, adpe_variable
-FROM adpe_export_t JOIN adpe_half_hour_t USING (a_date) JOIN adpe_variable_t USING (a_date)
+SELECT {bucket} AS a_date, {means}
+FROM ({DEMAND_PRICE_ELASTICITY_SQL}) master
+GROUP BY 1 HAVING BOOL_OR(is_export) AND BOOL_OR(is_charged_half_hourly) AND BOOL_OR(is_variable)
 """
 
 

@@ -9,7 +9,6 @@ otherwise have to recompute.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 
@@ -20,14 +19,14 @@ from wattwise.functions.time import PERIOD_END, PERIOD_START, month_start, ts_li
 from wattwise.operators import rollups as ro
 from wattwise.operators.master import MASTER_COLUMNS, TS, demand_price_elasticity
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS, trim_shard
-from wattwise.plans.context import Inputs
+from wattwise.plans.context import Inputs, input_fingerprint
 from wattwise.session import checkpoint_dir, storage_root
 from wattwise.sources.manifest import (
     INPUT_TABLES, READING_SHARDS, check_input_contract, input_path, load_input, require_contract,
 )
 from wattwise.sources.store import (
-    file_listing, read_table, read_text, replace_partitions, replace_table, table_is_complete,
-    write_text,
+    append_table, read_table, read_text, replace_partitions, replace_table, stored, table_is_complete,
+    temporarily_stored, write_text,
 )
 
 log = logging.getLogger(__name__)
@@ -56,7 +55,7 @@ def _inputs_folder(store: str) -> str:
     return f"{store}/inputs"
 
 
-def _store_observed(spark: SparkSession, df: DataFrame, path: str, partition_by=(),
+def _store_observed(spark: SparkSession, df: DataFrame, path: str, partition_by=(), built_from: str | None = None,
                     **metrics) -> tuple[DataFrame, dict]:
     """Store ``df``; return the committed table and metrics observed while writing.
 
@@ -66,13 +65,13 @@ def _store_observed(spark: SparkSession, df: DataFrame, path: str, partition_by=
     """
     seen = Observation()
     aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(name) for name, c in metrics.items()]
-    replace_table(df.observe(seen, *aggs), path, partition_by)
+    replace_table(df.observe(seen, *aggs), path, partition_by, built_from)
     return read_table(spark, path), dict(seen.get)
 
 
-def _store_and_count(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> tuple[DataFrame, int]:
-    stored, metrics = _store_observed(spark, df, path, partition_by)
-    return stored, int(metrics["rows"])
+def _store_and_count(spark: SparkSession, df: DataFrame, path: str, built_from: str | None = None) -> tuple[DataFrame, int]:
+    table, metrics = _store_observed(spark, df, path, built_from=built_from)
+    return table, int(metrics["rows"])
 
 
 def load_input_tables_into(spark: SparkSession, root: str, store: str) -> list[tuple[str, int]]:
@@ -109,13 +108,6 @@ def _refresh_outputs(store: str) -> list[str]:
 PROGRESS = "_refresh_progress.json"
 
 
-def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of every input file's path, size and modification time (file metadata only)."""
-    entries = sorted(f"{p}|{size}|{mtime}" for name in INPUT_TABLES
-                     for p, size, mtime in file_listing(spark, input_path(root, name)))
-    return hashlib.sha1("\n".join(entries).encode()).hexdigest()
-
-
 def _write_progress(spark: SparkSession, store: str, fingerprint: str, done: dict) -> None:
     """Record finished steps: a small JSON document, no Spark job."""
     doc = {"fingerprint": fingerprint, "done": {step: list(v) for step, v in done.items()}}
@@ -161,25 +153,31 @@ def run_full_refresh(spark: SparkSession, root: str, resume: bool = False) -> li
         _write_progress(spark, store, fingerprint, done)
 
     input_paths = [f"{_inputs_folder(store)}/{name}.parquet" for name in INPUT_TABLES]
+    def forget(*steps: str) -> None:
+        """Strike steps off the record before their tables are rewritten."""
+        if [done.pop(step) for step in steps if step in done]:
+            _write_progress(spark, store, fingerprint, done)
+
     if not finished(LOAD, input_paths):
+        forget(LOAD, MASTER, *ROLLUPS)
         record(LOAD, len(load_input_tables_into(spark, root, store)))
-        done.pop(MASTER, None)
     master_path = f"{store}/{MASTER}"
     if finished(MASTER, [master_path]):
         master = read_table(spark, master_path)
     else:
+        forget(MASTER, *ROLLUPS)
         inputs = Inputs(spark, _inputs_folder(store))
         ts = F.col(TS)
         outside = (ts < ts_literal(PERIOD_START)) | (ts >= ts_literal(PERIOD_END))
-        master, metrics = _store_observed(spark, inputs.master(), master_path, violations=F.count_if(outside))
-        for name in ROLLUPS:
-            done.pop(name, None)
+        master, metrics = _store_observed(spark, inputs.build_master(), master_path,
+                                          built_from=fingerprint, violations=F.count_if(outside))
         record(MASTER, int(metrics["rows"]), int(metrics["violations"]))
     checkpoint_dir(spark)
     summaries: dict[str, DataFrame] = {}
     for name in ROLLUPS:
         if finished(name, [f"{store}/{name}"]):
             continue
+        forget(name)
         kind, grain = name.rsplit("_", 1)
         if grain not in summaries:
             summaries[grain] = ro.bucket_summary(master, grain).checkpoint(eager=True)
@@ -230,8 +228,7 @@ def master_by_month(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     path = inputs.table_path("master_by_month")
     replace_table(_with_month(inputs.master()), path, ["month_start"])
-    stored = read_table(spark, path)
-    return stored.groupBy("month_start").agg(F.count(F.lit(1)).alias("n_rows"))
+    return read_table(spark, path).groupBy("month_start").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def multiset_changes(previous: DataFrame, current: DataFrame, columns: list[str]) -> DataFrame:
@@ -247,7 +244,7 @@ def multiset_changes(previous: DataFrame, current: DataFrame, columns: list[str]
 def master_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows added and removed per month between the stored master and a rebuild."""
     inputs = Inputs(spark, root)
-    current = inputs.master()
+    current = inputs.build_master()
     path = inputs.table_path(MASTER)
     if table_is_complete(spark, path):
         previous = read_table(spark, path).select(*MASTER_COLUMNS)
@@ -277,61 +274,39 @@ def month_fingerprints(readings: DataFrame) -> DataFrame:
 def incremental_master_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored month-partitioned master up to date with changed reading extracts.
 
-    The stitched readings of the last run are stored beside the master, by
-    month, together with a fingerprint of each month.  Months whose current
-    fingerprint differs (added, removed or changed readings) are rebuilt and
-    replaced with dynamic partition overwrite; other months are not written.
-    The master of a month depends only on that month's readings, so this
-    equals a full rebuild when only the extracts changed.  A month whose
-    master rows would all disappear cannot be emptied by a partition
-    overwrite, so that case, like a first run, rewrites the whole table.
+    A fingerprint of each month's stitched readings is stored beside the master.  Months whose
+    current fingerprint differs (added, removed or changed readings) are built from the extracts and
+    replaced by dynamic partition overwrite; other months are neither read again nor written.  The
+    master of a month depends only on that month's readings, so this equals a full rebuild when only
+    the extracts changed.  Each replaced month also gets a row without a time, which readers leave
+    out: it lets a month be replaced that has no master rows any more.
     """
     inputs = Inputs(spark, root)
     master_path = inputs.table_path("incremental/master")
-    readings_path = inputs.table_path("incremental/readings")
     prints_path = inputs.table_path("incremental/fingerprints")
-    checkpoint_dir(spark)
-    current = inputs.readings().withColumn("month_start", month_start(TS)).checkpoint(eager=True)
-    current_prints = month_fingerprints(current).checkpoint(eager=True)
-
-    def build(readings: DataFrame) -> DataFrame:
-        return _with_month(demand_price_elasticity(inputs.agreements, inputs.estimates, inputs.profiles,
-                                                   readings.select(*READING_COLUMNS)))
-
-    def rebuild_all() -> None:
-        replace_table(current, readings_path, ["month_start"])
-        replace_table(build(read_table(spark, readings_path)), master_path, ["month_start"])
-        replace_table(current_prints, prints_path)
-
-    stored = all(table_is_complete(spark, p) for p in (master_path, readings_path, prints_path))
-    if not stored:
-        rebuild_all()
-    else:
-        previous = read_table(spark, prints_path).alias("p")
-        diff = previous.join(current_prints.alias("c"), F.col("p.month_start").eqNullSafe(F.col("c.month_start")),
-                             "full_outer")
-        same = (F.col("p.n").eqNullSafe(F.col("c.n")) & F.col("p.h1").eqNullSafe(F.col("c.h1"))
-                & F.col("p.h2").eqNullSafe(F.col("c.h2")))
-        changed = [r[0] for r in diff.filter(~same)
-                   .select(F.coalesce("c.month_start", "p.month_start")).collect()]
-        if changed:
-            known = [m for m in changed if m is not None]
-            months = F.col("month_start").isin(known)
-            if None in changed:
-                months = months | F.col("month_start").isNull()
-            fresh_readings = current.filter(months)
-            fresh_master = build(fresh_readings).checkpoint(eager=True)
-            had = {r[0] for r in read_table(spark, master_path).filter(months)
-                   .select("month_start").distinct().collect()}
-            has = {r[0] for r in fresh_master.select("month_start").distinct().collect()}
-            present = {r[0] for r in current_prints.select("month_start").collect()}
-            if had - has or set(changed) - present:
-                rebuild_all()
-            else:
-                replace_partitions(fresh_readings, readings_path, ["month_start"])
-                replace_partitions(fresh_master, master_path, ["month_start"])
-                replace_table(current_prints, prints_path)
-    return read_table(spark, master_path).select(*MASTER_COLUMNS)
+    current = inputs.readings().withColumn("month_start", month_start(TS))
+    prints = stored(month_fingerprints(current))
+    whole = all(table_is_complete(spark, p) for p in (master_path, prints_path))
+    previous = read_table(spark, prints_path) if whole else prints.limit(0)
+    same = (F.col("p.n").eqNullSafe(F.col("c.n")) & F.col("p.h1").eqNullSafe(F.col("c.h1"))
+            & F.col("p.h2").eqNullSafe(F.col("c.h2")))
+    changed = [r[0] for r in previous.alias("p").join(
+        prints.alias("c"), F.col("p.month_start").eqNullSafe(F.col("c.month_start")), "full_outer")
+        .filter(~same).select(F.coalesce("c.month_start", "p.month_start")).collect()]
+    months = [m for m in changed if m is not None]
+    if months or not whole:
+        fresh = _with_month(demand_price_elasticity(
+            inputs.agreements, inputs.estimates, inputs.profiles,
+            current.filter(F.col("month_start").isin(months)).select(*READING_COLUMNS)))
+        marks = spark.createDataFrame([(m,) for m in months], "month_start date")
+        fresh = fresh.unionByName(marks, allowMissingColumns=True)
+        if whole:
+            replace_partitions(fresh, master_path, ["month_start"])
+        else:
+            replace_table(fresh, master_path, ["month_start"])
+    if changed or not whole:
+        replace_table(prints, prints_path)
+    return read_table(spark, master_path).filter(F.col(TS).isNotNull()).select(*MASTER_COLUMNS)
 
 
 # ------------------------------------------------------------------- merging
@@ -339,34 +314,78 @@ def incremental_master_refresh(spark: SparkSession, root: str) -> DataFrame:
 def merge_extract(spark: SparkSession, path: str, extract: DataFrame) -> int:
     """Insert the extract's rows that the stored readings lack (all three columns, NULLs equal).
 
-    Nothing is updated or deleted.  The rows to insert are materialised in the
-    checkpoint folder before the append, so the append never reads the folder
-    it writes.  Merging the same extract again inserts nothing.
+    Nothing is updated or deleted.  A repeat has the same time, hence the same month, so only the
+    months that the extract touches are read.  The rows to insert are stored before the append, so
+    the append never reads the folder it writes.  Merging the same extract again inserts nothing.
     """
-    checkpoint_dir(spark)
-    stored = read_table(spark, path).alias("s")
-    new = extract.select(*READING_COLUMNS).distinct().alias("n")
-    same = None
+    new = extract.select(*READING_COLUMNS).distinct().withColumn("month_start", month_start(TS))
+    months = [r[0] for r in new.select("month_start").distinct().collect()]
+    touched = F.col("month_start").isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col("month_start").isNull()
+    held = read_table(spark, path)
+    by_month = ["month_start"] if "month_start" in held.columns else []
+    if not by_month:
+        held = held.withColumn("month_start", month_start(TS))
+    same = F.lit(True)
     for c in READING_COLUMNS:
-        t = F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-        same = t if same is None else same & t
-    to_insert = new.join(stored, same, "left_anti").select(*READING_COLUMNS).checkpoint(eager=True)
-    n = to_insert.count()
-    if n:
-        to_insert.write.mode("append").option("compression", "zstd").parquet(path)
+        same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
+    missing = new.alias("n").join(held.filter(touched).alias("s"), same, "left_anti").select(*READING_COLUMNS, *by_month)
+    with temporarily_stored(missing) as to_insert:
+        n = to_insert.count()
+        if n:
+            append_table(to_insert, path, by_month)
     return n
 
 
 def readings_merge(spark: SparkSession, root: str) -> DataFrame:
-    """From an empty stored table, merge the four extracts in delivery order."""
+    """Merge the four extracts in delivery order into the stored readings, which begin empty."""
     inputs = Inputs(spark, root)
     path = inputs.table_path("readings_merge")
-    empty = spark.createDataFrame([], "meter_point_id bigint, settlement_timestamp_utc timestamp_ntz, "
-                                      "smart_meter_consumption double")
-    replace_table(empty, path)
+    if not table_is_complete(spark, path):
+        replace_table(spark.createDataFrame([], "meter_point_id bigint, settlement_timestamp_utc timestamp_ntz, "
+                                                "smart_meter_consumption double, month_start date"), path, ["month_start"])
     for name in READING_SHARDS:
         shard = inputs.shards[name]
         if name in SHARD_CUTOFFS:
             shard = trim_shard(shard, SHARD_CUTOFFS[name])
         merge_extract(spark, path, shard)
-    return read_table(spark, path)
+    return read_table(spark, path).select(*READING_COLUMNS)
+
+
+# ---------------------------------------------------------- refreshes from the master
+
+def _store_rollups(spark: SparkSession, master: DataFrame, store: str) -> list[tuple[str, int]]:
+    """Store the eight roll-ups of ``master``; each with its row count."""
+    counts = []
+    for grain in (ro.DAILY, ro.WEEKLY):
+        tables = ro.from_summary(stored(ro.bucket_summary(master, grain)))
+        counts += [(f"{kind}_{grain}", _store_and_count(spark, table, f"{store}/{kind}_{grain}")[1])
+                   for kind, table in tables.items()]
+    return counts
+
+
+def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Renew the eight roll-ups from the stored master, rebuilding that only if its inputs changed."""
+    inputs = Inputs(spark, root)
+    if inputs.stored_master() is None:
+        replace_table(inputs.build_master(), inputs.table_path(MASTER), built_from=inputs.fingerprint)
+    return spark.createDataFrame(_store_rollups(spark, inputs.stored_master(), inputs.store), COUNTS_SCHEMA)
+
+
+def tested_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the master, test its period, and build the roll-ups only if the test passes.
+
+    Returns each step with its outcome; a failed test is also logged as an error, and leaves
+    roll-ups of earlier runs as they were.
+    """
+    inputs = Inputs(spark, root)
+    master, count = _store_and_count(spark, inputs.build_master(), inputs.table_path(MASTER), built_from=inputs.fingerprint)
+    violations = ro.period_violations(master).count()
+    steps = [(MASTER, "success", count), (PERIOD_TEST, "failure" if violations else "success", violations)]
+    if violations:
+        log.error("period test failed: %d master rows lie outside the period", violations)
+        steps += [(name, "skipped", None) for name in ROLLUPS]
+    else:
+        steps += [(name, "success", n) for name, n in _store_rollups(spark, master, inputs.store)]
+    return spark.createDataFrame(steps, "step string, outcome string, row_count bigint")

@@ -231,3 +231,8 @@ def profile_class_deviation_monthly(spark: SparkSession, root: str) -> DataFrame
     inputs = Inputs(spark, root)
     return mo.profile_class_deviation_monthly(inputs.agreements, inputs.estimates, inputs.profiles,
                                               inputs.readings())
+
+
+def export_net_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Per meter and half hour, what its import registers took from the grid minus what went back."""
+    return se.net_consumption(spark.read.parquet(f"{root}/smart_meter_register_consumption.parquet"))

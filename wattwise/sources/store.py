@@ -1,15 +1,24 @@
 """Stored tables: Parquet folders replaced as a whole or month by month.
 
-A table is a Parquet folder written by one Spark job.  Spark's file committer
-only publishes files when the job commits and then writes a ``_SUCCESS``
-marker, so a folder without the marker belongs to a job that stopped midway.
+A table is a Parquet folder written by Spark.  Spark's file committer only publishes files when the
+job commits and then writes a ``_SUCCESS`` marker.  After each write a record of the folder's schema,
+number of files and bytes is put beside the data.  A folder without the marker belongs to a job that
+stopped midway, and one that no longer fits its record has lost or gained files; neither is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
+
+from wattwise.session import checkpoint_dir
+
+RECORD = "_contents.json"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -23,15 +32,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Every file under ``path`` (recursively) with its size and modification time."""
-    hpath, fs = _hadoop_path(spark, path)
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return out
+def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Order-free fingerprint of every file's path, size and modification time below ``paths``.
+
+    Spark lists the files and adds up their hashes; their contents aren't read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+             .select("path", "length", "modificationTime"))
+    mixed = [F.sum(F.xxhash64(F.lit(i), *files.columns).cast("decimal(38,0)")) for i in range(2)]
+    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), *mixed).first())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -62,21 +71,48 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
+def _extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files and bytes in a table's folder, without its record."""
+    folder, fs = _hadoop_path(spark, path)
+    whole = fs.getContentSummary(folder)
+    record, _ = _hadoop_path(spark, f"{path}/{RECORD}")
+    own = fs.getFileStatus(record).getLen() if fs.exists(record) else None
+    return int(whole.getFileCount()) - (own is not None), int(whole.getLength()) - (own or 0)
+
+
+def _record(spark: SparkSession, path: str, schema: StructType, built_from: str | None = None) -> None:
+    files, size = _extent(spark, path)
+    write_text(spark, f"{path}/{RECORD}", json.dumps(
+        {"files": files, "bytes": size, "built_from": built_from, "schema": schema.jsonValue()}))
+
+
+def table_record(spark: SparkSession, path: str) -> dict | None:
+    """Record of the last write of a whole table; None when it's missing, unfinished or damaged."""
+    path = path.rstrip("/")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    try:
+        record = json.loads(read_text(spark, f"{path}/{RECORD}") or "null")
+    except ValueError:
+        return None
+    return record if record and (record["files"], record["bytes"]) == _extent(spark, path) else None
+
+
 def table_is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a committed table (its ``_SUCCESS`` marker)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when the folder holds all that its last write committed."""
+    return table_record(spark, path) is not None
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), built_from: str | None = None) -> None:
     """Write ``df`` to ``path``, replacing all previous contents.
 
-    Spark clears the folder and commits the new files at job end; readers of a
-    partly written folder are guarded by :func:`table_is_complete`.
+    ``built_from`` is kept in the table's record, to tell later what it was made of.
     """
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _record(df.sparkSession, path.rstrip("/"), df.schema, built_from)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -87,14 +123,49 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .option("compression", "zstd").partitionBy(*partition_by).parquet(path))
-    spark = df.sparkSession
-    marker, fs = _hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    spark, path = df.sparkSession, path.rstrip("/")
+    marker, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
     if not fs.exists(marker):
         fs.create(marker, True).close()
+    _record(spark, path, df.schema)
+
+
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a stored table."""
+    df.write.mode("append").option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+    _record(df.sparkSession, path.rstrip("/"), df.schema)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table; fail when its last write did not commit."""
-    if not table_is_complete(spark, path):
+    """Read a stored table, empty ones included; fail when its last write isn't whole."""
+    record = table_record(spark, path)
+    if record is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(path)
+    return spark.read.schema(StructType.fromJson(record["schema"])).parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    Later steps start from the stored rows, so the loss of an executor never repeats what came
+    before.  Parquet takes a fraction of the space of ``checkpoint()`` for narrow rows.
+    """
+    return _write_step(df)[0]
+
+
+@contextmanager
+def temporarily_stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for rows that nothing reads after the block; their folder goes with it."""
+    rows, path = _write_step(df)
+    try:
+        yield rows
+    finally:
+        folder, fs = _hadoop_path(df.sparkSession, path)
+        fs.delete(folder, True)
+
+
+def _write_step(df: DataFrame) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/step-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path

@@ -29,7 +29,7 @@ from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, demand_pric
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir
-from wattwise.sources.store import read_table, replace_partitions, table_is_complete
+from wattwise.sources.store import read_table, replace_partitions, stored, table_is_complete
 
 READING_SCHEMA = StructType([
     StructField("meter_point_id", LongType()),
@@ -37,13 +37,17 @@ READING_SCHEMA = StructType([
     StructField("smart_meter_consumption", DoubleType()),
 ])
 EXTRACT_GLOB = "smart_meter_consumption_filtered_q*.parquet"
+EXTRACT_NAME = r"(smart_meter_consumption_filtered_q[^/]*)\.parquet"
 
 
 def extract_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of arriving extract files with the extract's table name in ``_extract``."""
-    stream = (spark.readStream.schema(READING_SCHEMA).option("pathGlobFilter", EXTRACT_GLOB)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-    name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.parquet$", 1)
+    """Rows of arriving extracts with the extract's table name in ``_extract``.
+
+    An extract is one file or a folder of part files; its name comes from the path.
+    """
+    stream = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(f"{folder.rstrip('/')}/{EXTRACT_GLOB}"))
+    name = F.regexp_extract(F.col("_metadata.file_path"), EXTRACT_NAME, 1)
     return stream.select(*READING_COLUMNS, name.alias("_extract"))
 
 
@@ -82,7 +86,7 @@ class MasterSink:
                 same = t if same is None else same & t
             rows = rows.alias("n").join(prior, same, "left_anti").select("n.*")
         # Materialised once: the new rows must not be read from the table they are written to.
-        rows = rows.checkpoint(eager=True)
+        rows = stored(rows)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         this_batch = F.col("batch_id") == batch_id
         # Each output is written, then read back (one partition) as the next
@@ -93,8 +97,8 @@ class MasterSink:
         master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
                                          self.inputs.profiles, new)
         replace_partitions(master.select("*", tag), self.master_path, ["batch_id"])
-        stored = read_table(spark, self.master_path).filter(this_batch)
-        days = stored.groupBy(day_bucket(TS).alias("a_date")).agg(
+        kept = read_table(spark, self.master_path).filter(this_batch)
+        days = kept.groupBy(day_bucket(TS).alias("a_date")).agg(
             F.sum(DEVIATION).alias("sum_e"), F.count(DEVIATION).alias("n_e"))
         replace_partitions(days.select("*", tag), self.days_path, ["batch_id"])
 
@@ -137,8 +141,8 @@ def streaming_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_elasticity(spark: SparkSession, root: str) -> DataFrame:
-    """Daily mean deviation kept current by the stream, late rows included."""
-    sink = run_master_stream(spark, root, _state_folder(spark, root, "daily"))
+    """Daily mean deviation from the day sums that the master's stream keeps, late rows included."""
+    sink = run_master_stream(spark, root, _state_folder(spark, root, "master"))
     days = _stored_or_empty(spark, sink.days_path, "a_date date, sum_e double, n_e bigint, batch_id bigint")
     out = days.groupBy("a_date").agg(F.sum("sum_e").alias("_s"), F.sum("n_e").alias("_n"))
     return out.select("a_date", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n"))
