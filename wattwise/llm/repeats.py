@@ -22,8 +22,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from wattwise.llm.storage import stored, temporarily_stored
 from wattwise.llm.text import ids_and_texts
+from wattwise.sources.store import stored, temporarily_stored
 
 CHUNK = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
