@@ -61,7 +61,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "
         min_score: least alignment score, 1.0 being the whole item unchanged.
         seed_words: words in a seed.
         chance: a seed is rare if words drawn by their frequencies in ``docs`` give it at a
-            position with at most this probability.
+            position with at most this probability, or less than once in all of ``docs``.
         slice_items: test items that are sent to the executors at once; a longer benchmark is
             searched in several passes.
 
@@ -90,13 +90,14 @@ def _searcher(docs: DataFrame, text_col: str, items: list[tuple[object, list[byt
     size = len(vocabulary)
     counts = _word_counts(ids_and_texts(docs, text_col, text_col), vocabulary)
     log_share = np.log(np.maximum(counts[:size], 1) / max(1, counts.sum()))
+    rare = np.log(max(chance, 1 / max(1, counts.sum())))
     numbered = [np.array([vocabulary[w] for w in words], np.int64) for _, words in items]
     seeds: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
     for i, item in enumerate(numbered):
         span = min(width, len(item))
         for at in range(len(item) - span + 1):
             seed = item[at:at + span]
-            if log_share[seed].sum() <= np.log(chance) or span == len(item):
+            if log_share[seed].sum() <= rare or span == len(item):
                 seeds[tuple(seed.tolist())].append((i, at))
     by_width = {n: {s for s in seeds if len(s) == n} for n in {len(s) for s in seeds}}
     first = np.zeros(size + 1, bool)
