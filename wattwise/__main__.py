@@ -13,10 +13,10 @@ import argparse
 import sys
 
 from wattwise import streaming
-from wattwise.plans import core, refresh, reports
+from wattwise.plans import core, refresh, reports, settlement
 from wattwise.session import build_session
 
-JOB_MODULES = (core, refresh, reports, streaming)
+JOB_MODULES = (core, refresh, reports, settlement, streaming)
 
 
 def find_job(name: str):

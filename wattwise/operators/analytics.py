@@ -207,12 +207,12 @@ def implied_annual_consumption(master: DataFrame, start: str = PERIOD_START,
 def master_fanout(master: DataFrame) -> DataFrame:
     """Meter half hours with several master rows: counts of flag sets and readings.
 
-    NULL counts as a value in both distinct counts.
+    NULL counts as a value in both counts.  Their sets hold the few master rows of one half hour.
     """
     out = master.groupBy(METER, TS).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(F.struct(*FLAGS)).alias("n_flag_sets"),
-        F.countDistinct(F.struct(READING)).alias("n_readings"))
+        F.size(F.collect_set(F.struct(*FLAGS))).cast("bigint").alias("n_flag_sets"),
+        F.size(F.collect_set(F.struct(READING))).cast("bigint").alias("n_readings"))
     return out.filter(F.col("n_rows") >= 2)
 
 

@@ -33,6 +33,7 @@ matches before joining the readings, because readings are distinct.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -158,28 +159,41 @@ def meter_half_hour_estimates(agreements: DataFrame, estimates: DataFrame,
                     half_hour_estimate(ANNUAL, SHARE).alias(ESTIMATE))
 
 
+def matched_readings(agreements: DataFrame, estimates: DataFrame, profiles: LoadProfiles,
+                     readings: DataFrame, open_ended: bool = False) -> DataFrame:
+    """Every reading with each register, estimate and positive share in force at its half hour.
+
+    The rows are partitioned by meter and ``READING_BUCKET``; group-bys that contain both add no shuffle.
+    """
+    b = READING_BUCKET
+    d = coverage(agreements, estimates, profiles.days, open_ended, b)
+    r = (readings.select(METER, TS, READING)
+         .filter(F.col(METER).isNotNull() & F.col(TS).isNotNull())
+         .withColumn(b, bucket_of(TS, b)))
+    return (r.join(d.hint("shuffle_hash"), [METER, b]).filter(_in_force(open_ended))
+            .join(profiles.join_side(), [*PROFILE_KEY, TS]))
+
+
 def demand_price_elasticity(agreements: DataFrame, estimates: DataFrame, profiles: LoadProfiles,
                             readings: DataFrame, *, open_ended: bool = False,
-                            register_sum: bool = False) -> DataFrame:
+                            register_sum: bool = False, origins: Sequence[str] = ()) -> DataFrame:
     """The master table from stitched ``readings``.
 
     ``open_ended`` treats a NULL agreement end or estimate end as valid for
     ever.  ``register_sum`` makes the half-hour estimate the sum over register
     matches of annual estimate times share instead of the product of means.
+    ``origins`` names agreement columns whose different combinations behind
+    each row are added as an array of that name; a meter has only a few.
     """
-    b = READING_BUCKET
-    d = coverage(agreements, estimates, profiles.days, open_ended, b)
-    r = (readings.select(METER, TS, READING)
-         .filter(F.col(METER).isNotNull() & F.col(TS).isNotNull())
-         .withColumn(b, bucket_of(TS, b)))
-    j = (r.join(d.hint("shuffle_hash"), [METER, b]).filter(_in_force(open_ended))
-         .join(profiles.join_side(), [*PROFILE_KEY, TS]))
+    j = matched_readings(agreements, estimates, profiles, readings, open_ended)
     aggs = [F.avg(SHARE).alias(SHARE), F.avg(ANNUAL).alias(ANNUAL)]
     if register_sum:
         aggs.append(F.sum(half_hour_estimate(ANNUAL, SHARE)).alias(ESTIMATE))
-    g = j.groupBy(METER, b, TS, *FLAGS, READING).agg(*aggs)
+    if origins:
+        aggs.append(F.collect_set(F.struct(*origins)).alias("origins"))
+    g = j.groupBy(METER, READING_BUCKET, TS, *FLAGS, READING).agg(*aggs)
     if not register_sum:
         g = g.withColumn(ESTIMATE, half_hour_estimate(ANNUAL, SHARE))
     return (g.filter(F.col(ESTIMATE) > 0)
              .withColumn(DEVIATION, relative_deviation(READING, ESTIMATE))
-             .select(*MASTER_COLUMNS))
+             .select(*MASTER_COLUMNS, *(["origins"] if origins else [])))
