@@ -50,6 +50,14 @@ def test_spike_gets_the_highest_score(spark):
     assert top.score > 10
 
 
+def test_unusable_readings_stay_without_a_score(spark):
+    odd = [(1, dt.datetime(2023, 2, 3), None), (1, dt.datetime(2023, 2, 3, 0, 10), 1.0), (None, dt.datetime(2023, 2, 3), 1.0), (1, None, 1.0),
+           (1, dt.datetime(2023, 2, 3), math.nan)]
+    usual = made_up_readings(spark)
+    scores = models.reading_anomaly_scores(usual.union(spark.createDataFrame(odd, READINGS)))
+    assert scores.count() == usual.count() + len(odd) and scores.filter("score IS NULL").count() == len(odd)
+
+
 def test_forecast_beats_the_estimate_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     out = models.consumption_forecast(Inputs(spark, root).master()).collect()
