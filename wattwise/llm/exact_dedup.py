@@ -52,12 +52,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .repartitionByRange("lead", "digest", "cell"))
 
     best = F.min if keep == "smallest" else F.max
-    run = Window.partitionBy("lead", "digest", "cell", "text")
-    order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
+    # One order for all three columns, so that the texts are sorted once.
+    run = Window.partitionBy("lead", "digest", "cell", "text").orderBy(
+        F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last())
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = ranged.select(
         "id", "cells", F.sha2("text", 256).alias("text_sha256"),
-        best("id").over(run).alias("run_keep"), F.count(F.lit(1)).over(run).alias("run_size"),
-        (F.row_number().over(run.orderBy(order)) == 1).alias("first")).checkpoint()
+        F.first("id").over(whole).alias("run_keep"), F.count(F.lit(1)).over(whole).alias("run_size"),
+        (F.row_number().over(run) == 1).alias("first")).checkpoint()
 
     merged = (marked.where("cells IS NOT NULL AND first").groupBy("text_sha256")
               .agg(best("run_keep").alias("all_keep"), F.sum("run_size").alias("all_size")))
