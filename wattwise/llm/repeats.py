@@ -26,6 +26,7 @@ from wattwise.llm.text import ids_and_texts
 from wattwise.sources.store import stored, temporarily_stored
 
 CHUNK = 1 << 22
+COMMONEST = 500
 _PLACE = np.uint64((1 << 24) - 1)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE_CODES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
@@ -167,10 +168,16 @@ def remove_repeats(docs: DataFrame, units: type, size: int, search: Callable[[Re
                                     "region": region.view(np.int64), "low": low, "n": count})
 
     with temporarily_stored(texts.mapInPandas(cut, "row long, doc binary, key long, region long, low long, n int")) as found:
-        common = (found.groupBy("key").agg(F.count(F.lit(1)).alias("total"), (F.min("region") != F.max("region")).alias("mixed"))
-                  .where("total > 1"))
+        def with_counts(part: DataFrame, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            common = part.groupBy("key").agg(F.count(F.lit(1)).alias("total"), (F.min("region") != F.max("region")).alias("mixed"))
+            return part.join(hint(common.where("total > 1")), "key")
+
+        # The counts of the commonest anchors are sent to their segments, which would otherwise meet in one task each.
+        top = found.agg(F.expr(f"approx_top_k(key, {COMMONEST}, {10 * COMMONEST})").alias("top")).first()["top"] or []
+        is_top = F.col("key").isin([anchor["item"] for anchor in top])
+        counted = with_counts(found.where(is_top), F.broadcast).union(with_counts(found.where(~is_top), lambda counts: counts))
         # Dealt anew by more than the key, so that a very common anchor's segments don't stay in one task.
-        shared = stored(found.join(common, "key").repartition("key", "region", "doc")
+        shared = stored(counted.repartition("key", "region", "doc")
                         .groupBy("key", "region", "doc", "low", "n", "total", "mixed")
                         .agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("holder")))
     kinds = shared.groupBy("key", "region").agg(
