@@ -132,6 +132,18 @@ class Regions:
         return np.arange(self.counts.sum()) + np.repeat(self.starts - before, self.counts)
 
 
+def _join_groups(rows: DataFrame, keys: list[str], common: str, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` with what ``groups`` computes from them, one row for each value of ``keys``.
+
+    The join would bring all rows of a very common group into one task.  So the groups of the
+    commonest values of the column ``common`` are broadcast instead.
+    """
+    top = rows.agg(F.expr(f"approx_top_k({common}, {COMMONEST}, {10 * COMMONEST})").alias("top")).first()["top"] or []
+    is_top = F.col(common).isin([value["item"] for value in top])
+    most, rest = rows.where(is_top), rows.where(~is_top)
+    return most.join(F.broadcast(groups(most)), keys).union(rest.join(groups(rest), keys))
+
+
 def remove_repeats(docs: DataFrame, units: type, size: int, search: Callable[[Regions], np.ndarray],
                    id_col: str, text_col: str, task_segments: int = 20_000, key_segments: int = 50_000) -> DataFrame:
     """Each document without the units covered by a window that occurs anywhere else.
@@ -168,35 +180,24 @@ def remove_repeats(docs: DataFrame, units: type, size: int, search: Callable[[Re
                                     "region": region.view(np.int64), "low": low, "n": count})
 
     with temporarily_stored(texts.mapInPandas(cut, "row long, doc binary, key long, region long, low long, n int")) as found:
-        def with_counts(part: DataFrame, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            common = part.groupBy("key").agg(F.count(F.lit(1)).alias("total"), (F.min("region") != F.max("region")).alias("mixed"))
-            return part.join(hint(common.where("total > 1")), "key")
-
-        # The counts of the commonest anchors are sent to their segments, which would otherwise meet in one task each.
-        top = found.agg(F.expr(f"approx_top_k(key, {COMMONEST}, {10 * COMMONEST})").alias("top")).first()["top"] or []
-        is_top = F.col("key").isin([anchor["item"] for anchor in top])
-        counted = with_counts(found.where(is_top), F.broadcast).union(with_counts(found.where(~is_top), lambda counts: counts))
-        # Dealt anew by more than the key, so that a very common anchor's segments don't stay in one task.
-        shared = stored(counted.repartition("key", "region", "doc")
-                        .groupBy("key", "region", "doc", "low", "n", "total", "mixed")
+        counted = _join_groups(found, ["key"], "key", lambda part: part.groupBy("key").agg(
+            F.count(F.lit(1)).alias("total"), (F.min("region") != F.max("region")).alias("mixed")).where("total > 1"))
+        shared = stored(counted.groupBy("key", "region", "doc", "low", "n", "total", "mixed")
                         .agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("holder")))
     kinds = shared.groupBy("key", "region").agg(
         F.sum("copies").alias("times"), F.first("mixed").alias("mixed"), F.first("total").alias("total"),
         F.min(F.struct("doc", "low", "n", "holder")).alias("one"))
 
-    wanted = (kinds.where("mixed").select("one.doc", F.struct("one.holder", "key", "region", "one.low", "one.n", "total").alias("part"))
-              .groupBy("doc").agg(F.collect_list("part").alias("parts")))
+    wanted = (kinds.where("mixed").select("one.doc", F.col("one.holder").alias("row"), F.struct("key", "region", "one.low", "one.n", "total").alias("part"))
+              .groupBy("doc", "row").agg(F.collect_list("part").alias("parts")))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shared.where("mixed").count() // task_segments + 1)
 
     def copy_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for row, text, parts in zip(batch["row"], batch["text"], batch["parts"]):
-                whole = None
+            for text, parts in zip(batch["text"], batch["parts"]):
+                whole = units.split(text)
                 for part in parts:
-                    if part["holder"] != row:
-                        continue
-                    whole = units.split(text) if whole is None else whole
                     region = whole[part["low"]:part["low"] + part["n"] - 1 + size]
                     shares = part["total"] // key_segments + 1
                     places = {0} if shares == 1 else set((names(units.codes(region), size) % np.uint64(shares)).tolist())
@@ -215,14 +216,22 @@ def remove_repeats(docs: DataFrame, units: type, size: int, search: Callable[[Re
         return pd.DataFrame({"key": task["key"].to_numpy()[owner[begins]], "region": task["region"].to_numpy()[owner[begins]],
                              "first": place[begins], "last": place[ends]})
 
-    matches = (texts.join(wanted, "doc").mapInPandas(copy_regions, "task long, key long, region long, n int, data binary")
+    matches = (texts.join(wanted, ["doc", "row"]).mapInPandas(copy_regions, "task long, key long, region long, n int, data binary")
                .groupBy(F.pmod("task", F.lit(tasks)).alias("task")).applyInPandas(compare, "key long, region long, first long, last long"))
-    whole = shared.join(kinds.where("times > 1").select("key", "region"), ["key", "region"]).select(
+    whole = _join_groups(shared, ["key", "region"], "region", lambda part: part.groupBy("key", "region").agg(
+        F.sum("copies").alias("times")).where("times > 1")).select(
         "doc", F.col("low").alias("start"), (F.col("low") + F.col("n") - 1 + size).alias("end"))
     partly = shared.where("mixed").join(matches, ["key", "region"]).select(
         "doc", (F.col("low") + F.col("first")).alias("start"), (F.col("low") + F.col("last") + size).alias("end"))
     spans = whole.union(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
+    # Nothing stays of a document that has copies.  The most copied ones need no join, which would gather them in one task.
+    copied = shared.where("copies > 1").groupBy("doc").agg(F.max("copies").alias("n")).orderBy(F.desc("n"), "doc").limit(COMMONEST)
+    is_copied = F.col("doc").isin([bytes(r["doc"]) for r in copied.collect()])
+    to_the_end = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("end")))
+    judged = (texts.where(~is_copied).join(spans, "doc", "left").select("id", "text", "spans")
+              .union(texts.where(is_copied).select("id", "text", to_the_end)))
+
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -238,6 +247,6 @@ def remove_repeats(docs: DataFrame, units: type, size: int, search: Callable[[Re
                             units.keep(whole, ~gone)))
             yield pd.DataFrame(out, columns=["id", "n_units", "n_removed", "spans", "kept"])
 
-    return texts.join(spans, "doc", "left").mapInPandas(
+    return judged.mapInPandas(
         remove, "id string, n_units long, n_removed long, spans array<struct<start:long,end:long>>, kept binary").withColumn(
             "id", F.col("id").cast(rows.schema["id"].dataType))
