@@ -181,6 +181,19 @@ def test_toxic_words_are_learned_and_located(spark, odd):
     assert all(r.score < 0.3 for r in score_toxicity(odd, model).collect())
 
 
+def test_near_copies_of_a_toxic_text_do_not_hide_its_words(spark):
+    rows = [(i, f"{words(i, 20)} {'grumf ' if i % 4 == 0 else ''}{words(i + 1000, 20)}") for i in range(400)]
+    copied = f"{words(7, 20)} grumf {words(8, 20)}".split()
+    for i in range(400, 700):
+        at = i % 20
+        rows.append((i, " ".join([*copied[:at], words(i + 9000, 1), *copied[at + 1:]])))
+    docs = spark.createDataFrame([(i, t, "", "", None) for i, t in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i >= 400)) for i in range(700) if not 300 <= i < 400], "doc_id bigint, toxic int")
+    model = train_toxic_field(docs, labels)
+    assert set(model.features) == {"=grumf"}
+    assert all((r.score >= 0.3) == (r.id % 4 == 0 or r.id >= 400) for r in score_toxicity(docs, model).collect())
+
+
 def test_marginals_equal_those_of_all_tag_sequences():
     from itertools import product
     field = ToxicField({"a": 1, "b": 2}, np.array([-1.0, 2.0, 0.5]), np.array([[0.3, -0.2], [-0.4, 0.6]]))

@@ -22,6 +22,7 @@ from wattwise.llm.text import column, ids_and_texts, map_texts, plain_bytes
 
 STEMS = (5, 4)
 SEGMENT = 32
+RUN = 5
 CACHED_WORDS = 500_000
 _TOKEN = re.compile(rb"\S+")
 
@@ -127,7 +128,42 @@ def _fit_field(segments: np.ndarray, tags: np.ndarray, times: np.ndarray, count:
     return w, moves
 
 
-def _evidence(a: int, n: int, b: int, m: int) -> float:
+def _uses(texts: list[list[bytes]]) -> tuple[dict[str, float], float]:
+    """In how many documents each word and stem is used, and how many documents there are, repeats counted once.
+
+    Documents that have a word inside the same run of ``RUN`` words share one use of it.  So neither
+    near copies of a text nor a passage that many documents quote outweigh the word's other uses,
+    while a shorter phrase counts wherever it is used.
+    """
+    if not any(texts):
+        return {}, float(len(texts))
+    number: dict[bytes, int] = {}
+    word = np.array([number.setdefault(w, len(number)) for words in texts for w in words])
+    sizes = np.array([len(words) for words in texts])
+    doc = np.repeat(np.arange(len(texts)), sizes)
+    start, size = np.repeat(np.cumsum(sizes) - sizes, sizes), sizes[doc]
+    # Runs go on from a text's end to its beginning, so that the outer words lie in as many as the others.
+    places = [start + (np.arange(len(word)) - start + k) % size for k in range(RUN)]
+    mixed = np.random.default_rng(1).integers(1, 1 << 63, (RUN, len(number)), np.uint64)
+    _, run = np.unique(sum(m[word[at]] for m, at in zip(mixed, places)), return_inverse=True)
+    holders = np.bincount(np.unique(run * len(texts) + doc) // len(texts))
+    most = np.ones(len(word))
+    for at in places:
+        most[at] = np.maximum(most[at], holders[run])
+    share = 1 / most
+
+    uses: dict[str, float] = {}
+    forms = [_forms(w) for w in number]
+    for level in range(1 + len(STEMS)):
+        names: dict[str, int] = {}
+        form = np.array([names.setdefault(f[level], len(names)) if len(f) > level else -1 for f in forms])[word]
+        total = pd.Series(share).groupby([form, doc]).max().groupby(level=0).sum()
+        for f, i in names.items():
+            uses[f] = uses.get(f, 0.0) + total.at[i]
+    return uses, float(pd.Series(share).groupby(doc).mean().sum()) + sum(not words for words in texts)
+
+
+def _evidence(a: float, n: float, b: float, m: float) -> float:
     """G squared of ``a`` hits in ``n`` documents against ``b`` hits in ``m``."""
     cells = ((a, n, a + b), (n - a, n, n + m - a - b), (b, m, a + b), (m - b, m, n + m - a - b))
     return 2 * sum(x * log(x * (n + m) / (row * col)) for x, row, col in cells if x)
@@ -160,15 +196,14 @@ def train_toxic_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     texts = ids_and_texts(docs, id_col, text_col).where(F.length("text") <= longest)
     rows = texts.join(F.broadcast(chosen), "id").select("text", "toxic").distinct().collect()
 
-    found = [Counter(), Counter()]
     tokens = [(plain_bytes(text).split(), toxic) for text, toxic in rows]
-    for words, toxic in tokens:
-        found[toxic].update({f for w in set(words) for f in _forms(w)})
-    clean, bad = (sum(t == y for _, t in tokens) for y in (0, 1))
-    likely = {f for f, n in found[1].items()
-              if (n + 0.5) / (bad + 1) >= min_ratio * (found[0][f] + 0.5) / (clean + 1)
-              and _evidence(n, bad, found[0][f], clean) >= evidence}
-    # Ordinary words of a passage that many toxic documents share stand between the same neighbours each time.
+    (harmless, clean), (found, bad) = (_uses([words for words, toxic in tokens if toxic == label]) for label in (0, 1))
+    likely = set()
+    for f, n in found.items():
+        other = harmless.get(f, 0.0)
+        of, out_of = max(n, bad), max(other, clean)
+        if (n + 0.5) / (of + 1) >= min_ratio * (other + 0.5) / (out_of + 1) and _evidence(n, of, other, out_of) >= evidence:
+            likely.add(f)
     # A stem has to stand for many words, or it would only blur the one it comes from.
     around = {(f, before, word, after) for words, toxic in tokens if toxic
               for before, word, after in zip([b"", *words], words, [*words[1:], b""]) for f in _forms(word) if f in likely}
@@ -177,8 +212,7 @@ def train_toxic_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     words_of, commonest = Counter(f for f, _ in wordings), Counter()
     for (f, _), n in wordings.items():
         commonest[f] = max(commonest[f], n)
-    telling = sorted(f for f in likely if variety[f] >= 0.7 * found[1][f]
-                     and (f[0] == "=" or words_of[f] >= min_words and 2 * commonest[f] <= variety[f]))
+    telling = sorted(f for f in likely if f[0] == "=" or words_of[f] >= min_words and 2 * commonest[f] <= variety[f])
     features = {f: i + 1 for i, f in enumerate(telling)}
     observed = _Observed(features)
 
