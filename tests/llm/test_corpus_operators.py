@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattwise.llm.components import connected_components
-from wattwise.llm.decontamination import align, find_benchmark_copies
+from wattwise.llm.decontamination import _seed_places, align, find_benchmark_copies
 from wattwise.llm.exact_dedup import exact_duplicates
 from wattwise.llm.language_id import identify_languages, train_language_trees
 from wattwise.llm.language_model import score_texts
@@ -234,6 +234,25 @@ def test_edited_benchmark_items_are_found(spark, odd):
     assert align(np.array([1, 2, 3]), np.array([9, 1, 2, 3, 9])) == (1.0, 4)
 
 
+def test_benchmark_items_of_common_words_are_found(spark):
+    # The item lies in every document, so each of its words is common.
+    item = words(77, 30).split()
+    edited = item[:12] + ["changed"] + item[13:]
+    rows = [(i, f"{words(i, 10)} {' '.join(edited if i % 10 == 0 else item)} {words(i + 5000, 10)}") for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "", "", None) for i, t in rows] + [(300, words(9999, 80), "", "", None)], SCHEMA)
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert sorted(r.id for r in find_benchmark_copies(docs, items).collect()) == list(range(300))
+
+
+def test_seeds_grow_until_they_are_rare():
+    common, rare = np.log(0.02), np.log(1e-4)
+    assert _seed_places(np.full(6, rare), np.log(1e-8), 3) == [(0, 3), (1, 4), (2, 5), (3, 6)]
+    assert _seed_places(np.full(6, common), np.log(1e-8), 3) == [(0, 5), (1, 6)]
+    assert _seed_places(np.array([common] * 4 + [rare] * 2), np.log(1e-8), 3) == [(1, 5), (3, 6)]
+    assert _seed_places(np.full(4, common), np.log(1e-8), 3) == [(0, 4)]
+    assert _seed_places(np.full(2, rare), np.log(1e-8), 3) == [(0, 2)]
+
+
 def test_language_model_beats_single_word_counts_on_held_out_texts(spark, odd):
     def chain(seed):
         draw, word, out = random.Random(seed), 0, []

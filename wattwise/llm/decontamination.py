@@ -59,7 +59,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "
 
     Args:
         min_score: least alignment score, 1.0 being the whole item unchanged.
-        seed_words: words in a seed.
+        seed_words: least words in a seed; where they are common, more are taken until the seed is rare.
         chance: a seed is rare if words drawn by their frequencies in ``docs`` give it at a
             position with at most this probability, or less than once in all of ``docs``.
         slice_items: test items that are sent to the executors at once; a longer benchmark is
@@ -82,6 +82,28 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     return found
 
 
+def _seed_places(log_share: np.ndarray, rare: float, width: int) -> list[tuple[int, int]]:
+    """Start and end of an item's seeds, given its words' log frequencies.
+
+    A seed has ``width`` words, or as many more as make it rare; one that holds another seed is left
+    out, as it finds nothing more.  An item that is not rare even as a whole is its own seed.
+    """
+    size = len(log_share)
+    places: list[tuple[int, int]] = []
+    total = np.concatenate([[0.0], np.cumsum(log_share)])
+    end = 0
+    for at in range(size - width + 1):
+        end = max(end, at + width)
+        while end < size and total[end] - total[at] > rare:
+            end += 1
+        if total[end] - total[at] > rare:
+            break
+        if places and places[-1][1] == end:
+            places.pop()
+        places.append((at, end))
+    return places or [(0, size)]
+
+
 def _searcher(docs: DataFrame, text_col: str, items: list[tuple[object, list[bytes]]], min_score: float, width: int,
               chance: float) -> Callable:
     """Function for batches of documents that finds ``items`` in them."""
@@ -94,25 +116,21 @@ def _searcher(docs: DataFrame, text_col: str, items: list[tuple[object, list[byt
     numbered = [np.array([vocabulary[w] for w in words], np.int64) for _, words in items]
     seeds: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
     for i, item in enumerate(numbered):
-        span = min(width, len(item))
-        for at in range(len(item) - span + 1):
-            seed = item[at:at + span]
-            if log_share[seed].sum() <= rare or span == len(item):
-                seeds[tuple(seed.tolist())].append((i, at))
-    by_width = {n: {s for s in seeds if len(s) == n} for n in {len(s) for s in seeds}}
+        for at, end in _seed_places(log_share[item], rare, width):
+            seeds[tuple(item[at:end].tolist())].append((i, at))
+    widths: dict[int, set[int]] = defaultdict(set)
     first = np.zeros(size + 1, bool)
     for seed in seeds:
+        widths[seed[0]].add(len(seed))
         first[seed[0]] = True
 
     def hits(words: np.ndarray) -> dict[int, list[int]]:
         """Positions in the document where each item would begin, judged by each seed."""
         begins = defaultdict(list)
         for at in np.flatnonzero(first[words]).tolist():
-            for n, known in by_width.items():
-                seed = tuple(words[at:at + n].tolist())
-                if seed in known:
-                    for i, inside in seeds[seed]:
-                        begins[i].append(at - inside)
+            for n in widths[int(words[at])]:
+                for i, inside in seeds.get(tuple(words[at:at + n].tolist()), ()):
+                    begins[i].append(at - inside)
         return begins
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
