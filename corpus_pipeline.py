@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the stages in order.  Each takes the session, the documents that its predecessor
 kept and the folder of the companion tables, and returns what it keeps; the last returns the packed
-pieces.  ``run`` stores every stage's rows before the next one reads them, so a lost executor never
+pieces.  The filters tell rows apart by the column ``ROW``, which the first one adds and the others pass on.  ``run`` stores every stage's rows before the next one reads them, so a lost executor never
 reaches back beyond the stage at hand.
 """
 
@@ -19,27 +19,35 @@ from wattwise.llm.queries import TOXIC_SCORE, table
 from wattwise.llm.simhash import simhash_components
 from wattwise.llm.toxicity import score_toxicity, train_toxic_field
 from wattwise.session import checkpoint_dir
+from wattwise.sources.store import stored
+
+ROW = "corpus_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold."""
+    docs = _numbered(docs)
     model = train_toxic_field(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC_SCORE))
+    return _without(docs, score_toxicity(docs, model, id_col=ROW).where(F.col("score") >= TOXIC_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, the one with the smallest identifier."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    docs = _numbered(docs)
+    return _first_of_each(docs, exact_duplicates(docs, id_col=ROW).select("id", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest identifier."""
-    return _without(docs, simhash_components(docs, shingle=4, radius=4).where("id <> component_id"))
+    docs = _numbered(docs)
+    groups = simhash_components(docs, id_col=ROW, shingle=4, radius=4)
+    return _first_of_each(docs, groups.select("id", F.col("component_id").alias("group")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a copy of a benchmark item."""
-    return _without(docs, find_benchmark_copies(docs, table(spark, sf_dir, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, find_benchmark_copies(docs, table(spark, sf_dir, "benchmark"), id_col=ROW))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +55,24 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs).withColumnRenamed("id", "doc_id")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own in each row.
+
+    Identifiers may be null or shared, so only this number tells rows apart.  It is stored before
+    anything reads it, because it could differ if it were computed again.
+    """
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select(F.col("id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest identifier of each ``group``; one without identifier only if no other has one."""
+    named = groups.withColumnRenamed("id", ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = named.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 STAGES = [
