@@ -13,7 +13,7 @@ from tests.support import assert_same_rows
 from wattwise.plans import core, refresh
 from wattwise.plans.context import Inputs
 from wattwise.sources.manifest import MissingColumnsError, READING_SHARDS
-from wattwise.sources.store import read_table
+from wattwise.sources.store import read_table, replace_table
 
 
 def copy_inputs(src: str, dst: str, tables=None) -> str:
@@ -228,3 +228,11 @@ def test_quarantine_and_clean_split_the_stitched_readings(spark, sf001, tmp_path
     stitched = Inputs(spark, root).readings().collect()
     assert_same_rows([tuple(r)[:3] for r in quarantine] + [tuple(r) for r in clean], stitched, "split")
     assert all(r.reason for r in quarantine)
+
+
+def test_master_job_builds_anew_and_others_reuse_it(spark, sf001):
+    rows = core.demand_price_elasticity(spark, sf001).count()
+    inputs = Inputs(spark, sf001)
+    replace_table(inputs.build_master().limit(1), inputs.table_path("demand_price_elasticity"), built_from=inputs.fingerprint)
+    assert inputs.master().count() == 1
+    assert core.demand_price_elasticity(spark, sf001).count() == rows > 1

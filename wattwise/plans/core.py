@@ -57,9 +57,9 @@ def meter_half_hour_estimates(spark: SparkSession, root: str) -> DataFrame:
 def demand_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the master table; return it read back."""
     inputs = Inputs(spark, root)
-    if inputs.stored_master() is None:
-        replace_table(inputs.build_master(), inputs.table_path("demand_price_elasticity"), built_from=inputs.fingerprint)
-    return inputs.stored_master()
+    path = inputs.table_path("demand_price_elasticity")
+    replace_table(inputs.build_master(), path, built_from=inputs.fingerprint)
+    return read_table(spark, path)
 
 
 def actual_v_estimated_daily(spark: SparkSession, root: str) -> DataFrame:
