@@ -1,8 +1,8 @@
-"""Repeated word passages by suffix trees over groups of suffixes with a common prefix.
+"""Repeated word passages by suffix trees over groups of suffixes with a common anchor.
 
-The suffixes of all documents are too many for one tree.  Suffixes that share a prefix go to one
-task (long groups under a longer prefix), and each task builds the subtree of its group from the
-root down.  Edges are followed only while at least two suffixes share them, so what is left at the
+The suffixes of all documents are too many for one tree.  Suffixes whose windows share an anchor go
+to one task (large groups are split by the windows' hashes), and each task builds the tree of its
+group from the root down.  Edges are followed only while at least two suffixes share them, so what is left at the
 wanted depth are the deep internal nodes: passages that occur more than once.
 """
 
