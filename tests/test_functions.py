@@ -10,6 +10,7 @@ from wattwise.functions import (
     half_hour_slot, iso_week, iso_weekday, iso_year, is_on_half_hour_grid, upward_correction,
     week_label, week_start,
 )
+from wattwise.functions.sql import register_sql_functions
 from wattwise.operators.analytics import histogram_bin
 from wattwise.operators.series import slot_index, slot_time
 
@@ -54,3 +55,13 @@ def test_histogram_boundaries_go_to_upper_bin(spark):
     df = spark.createDataFrame([(v,) for v in values], "e double")
     bins = [r.b for r in df.select(histogram_bin("e").alias("b")).collect()]
     assert bins == [5, 10, -10, -1, 0, 2]
+
+
+def test_correction_works_throughout_sql_statements(spark):
+    register_sql_functions(spark)
+    rows = spark.sql("""
+        SELECT e, correct_elasticity(e, f) AS up, sum(correct_elasticity(e, 0.05)) OVER (PARTITION BY correct_elasticity(e, 0)) AS total
+        FROM VALUES (2.0D, 0.05D), (-1.0D, 0.05D), (NULL, 0.05D), (4.0D, NULL), (1.0D, -0.5D) AS t(e, f)
+        WHERE correct_elasticity(1, 0.05) = 1.05 ORDER BY e""").collect()
+    assert [(r.e, r.up, r.total) for r in rows] == [
+        (None, None, None), (-1.0, -0.95, -0.95), (1.0, 1.5, 1.05), (2.0, 2.1, 2.1), (4.0, None, 4.2)]

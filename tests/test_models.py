@@ -11,7 +11,7 @@ from tests import golden
 from wattwise.operators import models
 from wattwise.operators.master import demand_price_elasticity, load_profiles
 from wattwise.operators.readings import stitch_shards
-from wattwise.plans.context import Inputs
+from wattwise.plans import reports
 from wattwise.sources.manifest import AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS
 
 READINGS = "meter_point_id bigint, settlement_timestamp_utc timestamp_ntz, smart_meter_consumption double"
@@ -60,7 +60,7 @@ def test_unusable_readings_stay_without_a_score(spark):
 
 def test_forecast_beats_the_estimate_on_held_out_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    out = models.consumption_forecast(Inputs(spark, root).master()).collect()
+    out = reports.consumption_forecast(spark, root).collect()
     assert len(out) > 1000
     rmse_model = math.sqrt(sum((r.actual - r.predicted) ** 2 for r in out) / len(out))
     rmse_estimate = math.sqrt(sum((r.actual - r.estimate) ** 2 for r in out) / len(out))

@@ -4,6 +4,7 @@ import datetime as dt
 
 from wattwise.operators import audits, series
 from wattwise.operators.master import load_profiles
+from wattwise.operators.readings import days_covered
 
 KEY = (1, 2, 3, 4)
 
@@ -27,7 +28,7 @@ def test_each_lost_reading_names_the_first_stage_it_failed(spark):
     readings = spark.createDataFrame(
         [(1, at(5), 0.1), (1, at(3, year=2024), 0.2), (2, at(5), 0.3), (3, at(5), 0.4), (9, at(5), 0.5), (None, at(5), 0.6)],
         "meter_point_id bigint, settlement_timestamp_utc timestamp_ntz, smart_meter_consumption double")
-    found = audits.unmatched_readings(readings, agreements, estimates, profiles).collect()
+    found = audits.unmatched_readings(readings, agreements, estimates, profiles, days_covered({"all": readings})).collect()
     assert {r.smart_meter_consumption: r.reason for r in found} == {
         0.2: "no_profile", 0.3: "no_estimate", 0.4: audits.LOSS_REASONS[3], 0.5: "no_agreement", 0.6: "null_key"}
 

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows
 from wattwise.plans import core, refresh
 from wattwise.plans.context import Inputs
 from wattwise.sources.manifest import MissingColumnsError, READING_SHARDS
-from wattwise.sources.store import read_table, replace_table
+from wattwise.sources.store import read_table, replace_table, rows_fingerprint
 
 
 def copy_inputs(src: str, dst: str, tables=None) -> str:
@@ -212,6 +212,46 @@ def test_rollups_reuse_the_stored_master_until_an_input_changes(spark, sf001, tm
     assert_same_rows(read_table(spark, master_path).collect(), batch_master(spark, root), "rebuilt master")
 
 
+def test_a_changed_value_is_noticed_in_a_file_of_the_same_size_and_time(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    path = os.path.join(root, f"{READING_SHARDS[3]}.parquet")
+
+    def write(table):
+        # Plain encoding takes the same room for every value.
+        pq.write_table(table, path, compression="none", use_dictionary=False, write_statistics=False)
+        os.utime(path, (0, 0))
+        return os.path.getsize(path)
+
+    readings = pq.read_table(path)
+    size = write(readings)
+    refresh.refresh_rollups(spark, root)
+    doubled = pc.multiply(readings["smart_meter_consumption"], 2.0)
+    assert write(readings.set_column(readings.schema.get_field_index("smart_meter_consumption"), "smart_meter_consumption", doubled)) == size
+    refresh.refresh_rollups(spark, root)
+    stored = read_table(spark, Inputs(spark, root).table_path("demand_price_elasticity"))
+    assert_same_rows(stored.collect(), batch_master(spark, root), "after doubled readings")
+
+
+def test_the_same_rows_in_other_files_keep_the_master(spark, sf001, tmp_path):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    refresh.refresh_rollups(spark, root)
+    master_path = Inputs(spark, root).table_path("demand_price_elasticity").replace("file:", "")
+    files = sorted(os.listdir(master_path))
+    rewrite(root, READING_SHARDS[3], lambda t: t.take(list(range(t.num_rows))[::-1]))
+    refresh.refresh_rollups(spark, root)
+    assert sorted(os.listdir(master_path)) == files
+
+
+def test_fingerprints_tell_repeats_and_misplaced_nulls_apart(spark):
+    def fingerprint(rows):
+        return rows_fingerprint({"t": spark.createDataFrame(rows, "a bigint, b bigint")})
+
+    rows = [(1, None), (2, 3), (2, 3)]
+    assert fingerprint(rows) == fingerprint(rows[::-1])
+    others = [rows[:2], [(None, 1), *rows[1:]], [*rows, (2, 3), (2, 3)], [(1, None), (2, 3), (3, 2)], []]
+    assert len({fingerprint(r) for r in [rows, *others]}) == 6
+
+
 def test_tested_refresh_reports_its_steps(spark, sf001, tmp_path):
     root = copy_inputs(sf001, str(tmp_path / "in"))
     rows = {r.step: (r.outcome, r.row_count) for r in refresh.tested_refresh(spark, root).collect()}

@@ -1,5 +1,7 @@
 """The streaming master: late extract files, restarts and the daily result."""
 
+import pytest
+
 from tests.support import assert_same_rows
 from tests.test_refresh import batch_master, copy_inputs
 from wattwise import streaming
@@ -7,7 +9,9 @@ from wattwise.operators import rollups as ro
 from wattwise.operators.master import demand_price_elasticity
 from wattwise.operators.readings import stitch_shards
 from wattwise.plans.context import Inputs
+from wattwise.sources import store
 from wattwise.sources.manifest import AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS
+from wattwise.streaming import master_stream
 
 
 def master_of_present(spark, root, shards):
@@ -35,25 +39,39 @@ def test_streaming_daily_elasticity_equals_batch(spark, sf001, tmp_path):
     assert_same_rows(got, expected, "daily")
 
 
-def test_stream_restarts_after_a_batch_failed_midway(spark, sf001, tmp_path, monkeypatch):
-    import pytest
-    from wattwise.streaming import master_stream
-
+@pytest.mark.parametrize("first_stop", [0, 3])
+def test_stream_restarts_wherever_a_batch_stopped(spark, sf001, tmp_path, monkeypatch, first_stop):
+    """Each of three batches stops once: before a write, between the write and its record, or after the record."""
     root = copy_inputs(sf001, str(tmp_path / "in"))
-    real = master_stream.replace_partitions
-
-    def failing(df, path, partition_by):
-        # Simulated crash: the second batch stops after storing its readings.
-        if path.endswith("/master") and df.select("batch_id").first()[0] == 1:
-            raise RuntimeError("simulated executor loss")
-        return real(df, path, partition_by)
-
-    monkeypatch.setattr(master_stream, "replace_partitions", failing)
-    with pytest.raises(Exception):
-        streaming.streaming_master(spark, root)
-    monkeypatch.setattr(master_stream, "replace_partitions", real)
-    resumed = streaming.streaming_master(spark, root).collect()
-    assert_same_rows(resumed, batch_master(spark, root), "after restart")
+    tables = ["readings", "master", "days"]
+    stops = [(tables[i // 2], ["before the record", "after the record"][i % 2]) for i in range(6)][first_stop:first_stop + 3]
+    due = dict(enumerate(stops, 1))
+    current = {}
+    record, replace = store._record, master_stream.replace_partitions
+
+    def stop_if_due(path, place):
+        if due.get(current.get("batch")) == (path.rsplit("/", 1)[-1], place):
+            del due[current["batch"]]
+            raise RuntimeError("simulated loss")
+
+    def recording(session, path, *args):
+        stop_if_due(path, "before the record")
+        record(session, path, *args)
+
+    def replacing(df, path, partition_by):
+        current["batch"] = df.select("batch_id").first()[0]
+        replace(df, path, partition_by)
+        stop_if_due(path, "after the record")
+
+    monkeypatch.setattr(store, "_record", recording)
+    monkeypatch.setattr(master_stream, "replace_partitions", replacing)
+    for _ in stops:
+        with pytest.raises(Exception, match="simulated loss"):
+            streaming.streaming_master(spark, root)
+    assert not due
+    assert_same_rows(streaming.streaming_master(spark, root).collect(), batch_master(spark, root), "after restarts")
+    daily = streaming.streaming_daily_elasticity(spark, root).collect()
+    assert_same_rows(daily, ro.elasticity(Inputs(spark, root).build_master(), ro.DAILY).collect(), "daily after restarts")
 
 
 def test_stream_reads_extracts_that_are_folders_of_part_files(spark, sf001, tmp_path):

@@ -4,7 +4,8 @@
     python -m wattwise elasticity_daily /data/meters --output /data/out/daily
 
 The job's result is shown, or written as Parquet to ``--output``.  Jobs that
-store tables write them under ``spark.checkpoint.dir`` as well.
+store tables write them under ``spark.checkpoint.dir`` as well.  The exit status
+is 1 when the period test failed, so that a scheduler stops there.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame
+
 from wattwise import streaming
 from wattwise.plans import core, refresh, reports, settlement
 from wattwise.session import build_session
@@ -27,6 +30,21 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def failed_test(job: str, result: DataFrame) -> bool:
+    """Whether the job's result reports a failed data test.
+
+    The period test returns the rows that break it, the tested refresh an outcome for each step
+    and the other refreshes the number of such rows.
+    """
+    if job == "period_violations":
+        return not result.isEmpty()
+    if "outcome" in result.columns:
+        return not result.where("outcome = 'failure'").isEmpty()
+    if result.columns == ["table_name", "row_count"]:
+        return not result.where("table_name = 'period_violations' AND row_count > 0").isEmpty()
+    return False
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wattwise", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, such as full_refresh or elasticity_daily")
@@ -41,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(failed_test(args.job, result))
 
 
 if __name__ == "__main__":

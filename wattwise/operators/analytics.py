@@ -104,7 +104,10 @@ def daily_peak_half_hour(master: DataFrame) -> DataFrame:
 
 
 def histogram_bin(value, width: float = HISTOGRAM_WIDTH):
-    """Bin number ``floor(value / width)``; a value on a boundary opens the upper bin."""
+    """Bin number ``floor(value / width)``.
+
+    On boundaries the quotient as computed decides: 0.3 / 0.1 falls just short of 3, so 0.3 lies in bin 2.
+    """
     v = F.col(value) if isinstance(value, str) else value
     return F.floor(v / width).cast("bigint")
 

@@ -284,9 +284,12 @@ LOSS_REASONS = ["no_agreement", "no_profile", "no_estimate", "zero_estimate"]
 
 
 def unmatched_readings(readings: DataFrame, agreements: DataFrame, estimates: DataFrame,
-                       profiles: LoadProfiles) -> DataFrame:
+                       profiles: LoadProfiles, days: DayRange) -> DataFrame:
     """Stitched readings without any master row, with the first reason they were lost.
 
+    ``days`` must hold every reading's day (see ``days_covered``).  They bound the months of the
+    intervals: an agreement counts whether or not a load profile covers it.
+
     The stages a reading's half hour must pass are nested: an in-period agreement, a positive share
     for it, a valid estimate, a positive half-hour estimate (a master row).  One chain of left joins
     keeps every reading beside what it found at each stage, and one aggregate per reading takes the
@@ -294,13 +297,8 @@ def unmatched_readings(readings: DataFrame, agreements: DataFrame, estimates: Da
     the readings move once.
     """
     ts, b = F.col(TS), READING_BUCKET
-    first, last = readings.agg(F.min(F.to_date(TS)), F.max(F.to_date(TS))).first()
     null_keys = readings.filter(F.col(METER).isNull() | ts.isNull()).select(
         *READING_COLUMNS, F.lit("null_key").alias("reason"))
-    if first is None:
-        return null_keys
-    # The readings' own days bound the months: an agreement counts whether or not a profile covers it.
-    days = DayRange(str(first), str(last))
     terms = agreement_days(agreements, days, unit=b).join(
         estimate_days(estimates, days, unit=b), [METER, "time_pattern_regime_id", b], "left")
     keyed = readings.filter(F.col(METER).isNotNull() & ts.isNotNull()).withColumn(b, bucket_of(TS, b)).alias("r")

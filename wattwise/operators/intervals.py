@@ -51,6 +51,7 @@ class DayRange:
     last: str
 
 
+NO_DAYS = DayRange("1970-01-02", "1970-01-01")
 BUCKET_STEPS = {"day": "INTERVAL 1 DAY", "month": "INTERVAL 1 MONTH"}
 
 

@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 
 from wattwise.functions.measures import half_hour_estimate, relative_deviation
 from wattwise.operators.intervals import (
-    FLAGS, PROFILE_KEY, DayRange, agreements_in_period, bucket_of, explode_days, within,
+    FLAGS, NO_DAYS, PROFILE_KEY, DayRange, agreements_in_period, bucket_of, explode_days, within,
 )
 
 TS = "settlement_timestamp_utc"
@@ -90,7 +90,7 @@ def load_profiles(coefficients: DataFrame,
     keys_present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [TS, *PROFILE_KEY]])
     shares = positive_coefficients(coefficients).filter(keys_present)
     first, last, rows = shares.agg(F.min(F.to_date(TS)), F.max(F.to_date(TS)), F.count(F.lit(1))).first()
-    days = DayRange(str(first), str(last)) if rows else DayRange("1970-01-02", "1970-01-01")
+    days = DayRange(str(first), str(last)) if rows else NO_DAYS
     return LoadProfiles(shares.withColumn("day", F.to_date(TS)), days, int(rows),
                         int(rows) <= max_broadcast_rows)
 

@@ -10,11 +10,13 @@ and across extracts.  Readings that differ only in value both stay.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattwise.functions.time import ts_literal
+from wattwise.operators.intervals import NO_DAYS, DayRange
 from wattwise.sources.manifest import READING_SHARDS
 
 # Last half hour of the first extract; rows of the second extract up to and
@@ -23,7 +25,8 @@ SECOND_SHARD_CUTOFF = "2023-03-31 22:30:00"
 # Rows of each extract are kept only after these times (strictly).
 SHARD_CUTOFFS = {READING_SHARDS[1]: SECOND_SHARD_CUTOFF}
 
-READING_COLUMNS = ["meter_point_id", "settlement_timestamp_utc", "smart_meter_consumption"]
+TIME = "settlement_timestamp_utc"
+READING_COLUMNS = ["meter_point_id", TIME, "smart_meter_consumption"]
 
 
 def trim_shard(shard: DataFrame, cutoff: str) -> DataFrame:
@@ -41,6 +44,13 @@ def trimmed_shards(shards: Mapping[str, DataFrame],
     return out
 
 
+def days_covered(shards: Mapping[str, DataFrame]) -> DayRange:
+    """First and last UTC day with a row in any extract; an empty range without rows."""
+    times = reduce(DataFrame.union, [df.agg(F.min(TIME).alias("first"), F.max(TIME).alias("last")) for df in shards.values()])
+    first, last = times.agg(F.min(F.to_date("first")), F.max(F.to_date("last"))).first()
+    return DayRange(str(first), str(last)) if first else NO_DAYS
+
+
 def stitch_shards(shards: Mapping[str, DataFrame],
                   cutoffs: Mapping[str, str] = SHARD_CUTOFFS) -> DataFrame:
     """One reading series: trimmed shards unioned, whole-row repeats removed.

@@ -11,14 +11,9 @@ from wattwise.operators.master import LoadProfiles, demand_price_elasticity, loa
 from wattwise.operators.readings import stitch_shards
 from wattwise.session import storage_root
 from wattwise.sources.manifest import (
-    AGREEMENTS, COEFFICIENTS, ESTIMATES, INPUT_TABLES, READING_SHARDS, input_path, load_input,
+    AGREEMENTS, COEFFICIENTS, ESTIMATES, INPUT_TABLES, READING_SHARDS, load_input,
 )
-from wattwise.sources.store import files_fingerprint, read_table, table_record
-
-
-def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Fingerprint of the seven inputs' files (see ``files_fingerprint``)."""
-    return files_fingerprint(spark, [input_path(root, name) for name in INPUT_TABLES])
+from wattwise.sources.store import read_table, rows_fingerprint, table_record
 
 
 @dataclass
@@ -61,7 +56,8 @@ class Inputs:
 
     @cached_property
     def fingerprint(self) -> str:
-        return input_fingerprint(self.spark, self.root)
+        """Fingerprint of the seven inputs' rows (see ``rows_fingerprint``)."""
+        return rows_fingerprint({name: self.table(name) for name in INPUT_TABLES})
 
     def stored_master(self) -> DataFrame | None:
         """The stored master if it is whole and was built from the inputs as they are now."""

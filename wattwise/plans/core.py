@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattwise.functions.sql import register_sql_functions
 from wattwise.operators import master as m
 from wattwise.operators import rollups as r
 from wattwise.operators.intervals import agreements_in_period as _agreements_in_period
@@ -94,6 +95,14 @@ def corrected_elasticity_weekly(spark: SparkSession, root: str) -> DataFrame:
     return _stored(inputs, "corrected_elasticity_weekly", df)
 
 
+def correct_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected daily means by SQL: offers the function ``correct_elasticity`` to the session and applies it."""
+    register_sql_functions(spark)
+    return spark.sql("""
+        SELECT a_date, correct_elasticity(avg_demand_price_elasticity, 0.05) AS corrected_avg_demand_price_elasticity
+        FROM {daily}""", daily=elasticity_daily(spark, root))
+
+
 def elasticity_by_agreement_daily(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return _stored(inputs, "elasticity_by_agreement_daily",

@@ -155,7 +155,10 @@ WHERE settlement_timestamp_utc < TIMESTAMP '2023-01-01 00:00:00'
    OR settlement_timestamp_utc >= TIMESTAMP '2024-01-01 00:00:00'
 """
 
+CORRECT_ELASTICITY_SQL = CORRECTED_ELASTICITY_DAILY_SQL
+
 SQL_BY_QUERY = {
+    "correct_elasticity": CORRECT_ELASTICITY_SQL,
     "stitch_shards": STITCHED_READINGS_SQL,
     "agreements_in_period": AGREEMENTS_IN_PERIOD_SQL,
     "register_half_hours": REGISTER_HALF_HOURS_SQL,

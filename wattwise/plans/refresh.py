@@ -19,7 +19,7 @@ from wattwise.functions.time import PERIOD_END, PERIOD_START, month_start, ts_li
 from wattwise.operators import rollups as ro
 from wattwise.operators.master import MASTER_COLUMNS, TS, demand_price_elasticity
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS, trim_shard
-from wattwise.plans.context import Inputs, input_fingerprint
+from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir, storage_root
 from wattwise.sources.manifest import (
     INPUT_TABLES, READING_SHARDS, check_input_contract, input_path, load_input, require_contract,
@@ -131,7 +131,7 @@ def run_full_refresh(spark: SparkSession, root: str, resume: bool = False) -> li
     run the period test.
 
     Every output is replaced from the current inputs.  Progress is recorded
-    after each step together with a fingerprint of the input files.  With
+    after each step together with a fingerprint of the input rows.  With
     ``resume``, steps that a stopped run completed for the same inputs (and
     whose tables are committed) are kept; everything else is rebuilt, and a
     rebuilt master always brings rebuilt roll-ups.  Without ``resume`` nothing
@@ -141,7 +141,7 @@ def run_full_refresh(spark: SparkSession, root: str, resume: bool = False) -> li
     metric of that write, rather than by a second scan of the master.
     """
     store = storage_root(spark, root)
-    fingerprint = input_fingerprint(spark, root)
+    fingerprint = Inputs(spark, root).fingerprint
     done = _read_progress(spark, store, fingerprint) if resume else {}
     _write_progress(spark, store, fingerprint, done)
 
@@ -207,7 +207,7 @@ def refresh_after_interruption(spark: SparkSession, root: str) -> DataFrame:
     """Restart a refresh that stopped midway.
 
     Outputs a stopped run left missing or uncommitted are reported, then the
-    refresh resumes: steps the stopped run completed for the same input files
+    refresh resumes: steps the stopped run completed for the same input rows
     are kept, every other output is rebuilt with whole-table replacement, so
     no table keeps rows of a partial write or mixes runs.
     """

@@ -11,8 +11,9 @@ from wattwise.operators import models as mo
 from wattwise.operators import rollups as ro
 from wattwise.operators import series as se
 from wattwise.operators import statistics as st
+from wattwise.operators.readings import days_covered
 from wattwise.plans.context import Inputs
-from wattwise.sources.store import read_table, replace_table
+from wattwise.sources.store import read_table, replace_table, temporarily_stored
 
 # ---------------------------------------------------------------- master based
 
@@ -146,7 +147,8 @@ def shard_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_readings(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return au.unmatched_readings(inputs.readings(), inputs.agreements, inputs.estimates, inputs.profiles)
+    return au.unmatched_readings(inputs.readings(), inputs.agreements, inputs.estimates, inputs.profiles,
+                                 days_covered(inputs.shards))
 
 
 def reading_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -217,13 +219,21 @@ def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Robust score of each stitched reading against its meter's normal level at that time of day."""
-    return mo.reading_anomaly_scores(Inputs(spark, root).readings())
+    """Store the robust score of each stitched reading against its meter's normal level at that time of day."""
+    inputs = Inputs(spark, root)
+    path = inputs.table_path("reading_anomaly_scores")
+    with temporarily_stored(inputs.readings()) as readings:
+        replace_table(mo.reading_anomaly_scores(readings), path)
+    return read_table(spark, path)
 
 
 def consumption_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out master half hours with a learned consumption forecast."""
-    return mo.consumption_forecast(Inputs(spark, root).master())
+    """Store a learned consumption forecast for held-out master half hours."""
+    inputs = Inputs(spark, root)
+    path = inputs.table_path("consumption_forecast")
+    with temporarily_stored(mo.forecast_features(inputs.master())) as features:
+        replace_table(mo.consumption_forecast(features), path)
+    return read_table(spark, path)
 
 
 def profile_class_deviation_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from wattwise.functions.sql import register_sql_functions
+
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # coalesces shuffle partitions from runtime sizes and splits skewed partitions.
 RECOMMENDED_CONF = {
@@ -20,7 +22,7 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "wattwise", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+    """Create or reuse a session with the recommended settings and the library's SQL functions."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,7 +31,9 @@ def build_session(app_name: str = "wattwise", master: str | None = None,
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    register_sql_functions(session)
+    return session
 
 
 _LOCAL_SCRATCH: dict[str, str] = {}

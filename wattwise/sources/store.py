@@ -8,10 +8,13 @@ stopped midway, and one that no longer fits its record has lost or gained files;
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -32,15 +35,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Order-free fingerprint of every file's path, size and modification time below ``paths``.
+def rows_fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """Order-free fingerprint of the rows of ``tables``; equal rows give equal fingerprints, however they are stored.
 
-    Spark lists the files and adds up their hashes; their contents aren't read.
+    One job scans the tables and adds up a 64-bit hash per row in three parts, which can't overflow below
+    four trillion rows.  No row moves.  Hashing skips NULLs, so the places of a row's NULLs are hashed too.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-             .select("path", "length", "modificationTime"))
-    mixed = [F.sum(F.xxhash64(F.lit(i), *files.columns).cast("decimal(38,0)")) for i in range(2)]
-    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), *mixed).first())
+    sums = []
+    for name, df in tables.items():
+        nulls = reduce(add, [F.isnull(c).cast("long") * (1 << i) for i, c in enumerate(df.columns)])
+        parts = [F.shiftrightunsigned("h", bits).bitwiseAND(F.lit((1 << 22) - 1)) for bits in (0, 21, 42)]
+        sums.append(df.select(F.xxhash64(*df.columns, nulls).alias("h")).agg(
+            F.lit(name).alias("name"), F.count(F.lit(1)), *[F.sum(part) for part in parts]))
+    found = sorted(reduce(DataFrame.union, sums).collect())
+    return hashlib.sha256(json.dumps(found).encode()).hexdigest()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

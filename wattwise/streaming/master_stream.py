@@ -15,6 +15,8 @@ and load profiles are static.  Each micro-batch:
 
 A restarted query re-runs an unfinished batch with the same id and the same
 files; step 4 replaces that batch's partitions, so nothing is lost or doubled.
+Step 2 reads the partitions of earlier batches alone.  Those are always whole,
+wherever the current batch was stopped before.
 No watermark is used: a late reading is processed like any other.
 """
 
@@ -22,20 +24,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from wattwise.functions.time import day_bucket, month_start
 from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, demand_price_elasticity
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir
-from wattwise.sources.store import read_table, replace_partitions, stored, table_is_complete
+from wattwise.sources.store import path_exists, read_table, replace_partitions, table_is_complete, temporarily_stored
 
 READING_SCHEMA = StructType([
     StructField("meter_point_id", LongType()),
     StructField("settlement_timestamp_utc", TimestampNTZType()),
     StructField("smart_meter_consumption", DoubleType()),
 ])
+STORED_READINGS = StructType([*READING_SCHEMA, StructField("month_start", DateType()), StructField("batch_id", LongType())])
 EXTRACT_GLOB = "smart_meter_consumption_filtered_q*.parquet"
 EXTRACT_NAME = r"(smart_meter_consumption_filtered_q[^/]*)\.parquet"
 
@@ -71,28 +74,29 @@ class MasterSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = _trimmed(batch).withColumn("month_start", month_start(TS))
-        if table_is_complete(spark, self.readings_path):
+        if path_exists(spark, self.readings_path):
             # A repeat has the same time, hence the same month: only those
             # months of earlier batches are read (partition pruning).
             months = [r[0] for r in rows.select("month_start").distinct().collect()]
             in_months = F.col("month_start").isin([m for m in months if m is not None])
             if None in months:
                 in_months = in_months | F.col("month_start").isNull()
-            prior = (read_table(spark, self.readings_path)
+            prior = (spark.read.schema(STORED_READINGS).parquet(self.readings_path)
                      .filter(in_months & (F.col("batch_id") < batch_id)).alias("s"))
             same = None
             for c in READING_COLUMNS:
                 t = F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
                 same = t if same is None else same & t
             rows = rows.alias("n").join(prior, same, "left_anti").select("n.*")
-        # Materialised once: the new rows must not be read from the table they are written to.
-        rows = stored(rows)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         this_batch = F.col("batch_id") == batch_id
         # Each output is written, then read back (one partition) as the next
-        # step's input, so nothing of the batch is computed twice.
-        replace_partitions(rows.select(*READING_COLUMNS, "month_start", tag), self.readings_path,
-                           ["month_start", "batch_id"])
+        # step's input, so nothing of the batch is computed twice.  The new
+        # readings take a detour, as they must not be read from the table they
+        # are written to.
+        with temporarily_stored(rows) as new_rows:
+            replace_partitions(new_rows.select(*READING_COLUMNS, "month_start", tag), self.readings_path,
+                               ["month_start", "batch_id"])
         new = read_table(spark, self.readings_path).filter(this_batch).select(*READING_COLUMNS)
         master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
                                          self.inputs.profiles, new)
