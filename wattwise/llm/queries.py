@@ -13,11 +13,14 @@ from wattwise.llm.exact_dedup import exact_duplicates
 from wattwise.llm.language_id import identify_languages, train_language_trees
 from wattwise.llm.language_model import score_texts
 from wattwise.llm.packing import pack_documents
+from wattwise.llm.quality_rules import BASE, STRICT, passes, rule_ledger
 from wattwise.llm.secret_scan import KINDS, find_secrets, train_randomness
 from wattwise.llm.simhash import simhash_components
 from wattwise.llm.substring_dedup import remove_repeated_passages
 from wattwise.llm.suffix_index import remove_repeated_bytes
 from wattwise.llm.toxicity import score_toxicity, train_toxic_field
+from wattwise.session import storage_root
+from wattwise.sources.store import read_table, replace_table
 
 TOXIC_SCORE = 0.3
 
@@ -99,3 +102,10 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of each document under a language model learned from four fifths of them."""
     return score_texts(table(spark, sf_dir, "documents"), held_out(5, 1)).withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stores the ledger of quality rules; returns it with the verdicts of the base and the strict policy."""
+    path = f"{storage_root(spark, sf_dir)}/quality_ledger"
+    replace_table(rule_ledger(table(spark, sf_dir, "documents")), path)
+    return read_table(spark, path).withColumnRenamed("id", "doc_id").withColumns({"base_failed": ~passes(BASE), "kept": passes(STRICT)})
