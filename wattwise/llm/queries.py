@@ -18,6 +18,7 @@ from wattwise.llm.secret_scan import KINDS, find_secrets, train_randomness
 from wattwise.llm.simhash import simhash_components
 from wattwise.llm.substring_dedup import remove_repeated_passages
 from wattwise.llm.suffix_index import remove_repeated_bytes
+from wattwise.llm.token_alignment import score_links
 from wattwise.llm.toxicity import score_toxicity, train_toxic_field
 from wattwise.session import storage_root
 from wattwise.sources.store import read_table, replace_table
@@ -109,3 +110,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{storage_root(spark, sf_dir)}/quality_ledger"
     replace_table(rule_ledger(table(spark, sf_dir, "documents")), path)
     return read_table(spark, path).withColumnRenamed("id", "doc_id").withColumns({"base_failed": ~passes(BASE), "kept": passes(STRICT)})
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are in the corpus."""
+    return score_links(table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
