@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -52,8 +53,11 @@ class TokenizerPair:
         self.b = SentencePieceProcessor(model_file=piece_path)
         signs = _byte_of_sign()
         self.a_bytes = {i: bytes(map(signs.__getitem__, entry)) for entry, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))}
+        self.a_sizes, self.b_sizes = (np.array([len(held[i]) if i in held else 0 for i in range(max(held) + 1)]) for held in (self.a_bytes, self.b_bytes))
+        # Each id as text before the sign that may follow it: of the same side, the other side or the next group.
+        self.labels = np.array([[f"{i}{sign}" for i in range(max(self.a_sizes.size, self.b_sizes.size))] for sign in ",|;"], object)
 
     def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of pieces that begin with a space; the second tokenizer adds that space itself."""
@@ -86,7 +90,7 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class AlignedPieces:
-    """Pieces of text by number, aligned when first met: token counts, groups as text, and linked id pairs."""
+    """Pieces of text by number, aligned when first met: token counts, groups as text with a sign behind each, and linked id pairs."""
 
     def __init__(self, tokenizers: TokenizerPair):
         self.tokenizers = tokenizers
@@ -100,29 +104,34 @@ class AlignedPieces:
         """Align new ``pieces`` in one go, one behind the other."""
         t = self.tokenizers
         a, b = t.encode(pieces)
-        texts = [p.encode("utf-8", "replace") for p in pieces]
-        # A tokenizer that alters a piece leaves it, and every text with it, without tokens.
-        whole = [b"".join(map(t.a_bytes.__getitem__, x)) == text == b"".join(map(t.b_bytes.__getitem__, y)) for x, y, text in zip(a, b, texts)]
+        whole = self._unaltered(pieces, a, b)
         a, b = [x if w else [] for x, w in zip(a, whole)], [y if w else [] for y, w in zip(b, whole)]
-        a_ids, b_ids = [i for x in a for i in x], [i for y in b for i in y]
-        a_groups, b_groups, link_a, link_b = overlaps(np.cumsum([len(t.a_bytes[i]) for i in a_ids], dtype=np.int64),
-                                                      np.cumsum([len(t.b_bytes[i]) for i in b_ids], dtype=np.int64))
-        a_piece = np.repeat(np.arange(len(pieces)), [len(x) for x in a])
-        n_groups = np.bincount(a_piece[np.append(True, a_groups[1:] != a_groups[:-1])] if len(a_groups) else a_piece, minlength=len(pieces))
+        a_sizes, b_sizes = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((a, a_sizes), (b, b_sizes)))
+        a_groups, b_groups, link_a, link_b = overlaps(np.cumsum(t.a_sizes[a_ids]), np.cumsum(t.b_sizes[b_ids]))
+        a_piece = np.repeat(np.arange(len(pieces)), a_sizes)
+        n_groups = np.bincount(a_piece[np.diff(a_groups, prepend=-1) > 0], minlength=len(pieces))
         n_links = np.bincount(a_piece[link_a], minlength=len(pieces))
-        joined = [",".join(map(str, ids)) for ids in _split(a_ids, a_groups)], [",".join(map(str, ids)) for ids in _split(b_ids, b_groups)]
-        texts_of_groups = ["|".join(both) for both in zip(*joined)]
-        at = np.append(0, np.cumsum(n_groups)).tolist()
-        self.groups += [";".join(texts_of_groups[at[i]:at[i + 1]]) if w else None for i, w in enumerate(whole)]
-        self.counts = np.concatenate([self.counts, np.stack([[len(x) for x in a], [len(y) for y in b], n_groups, n_links], 1)])
-        self.pairs = np.concatenate([self.pairs, (np.array(a_ids, np.int64)[link_a] << B_BITS) | np.array(b_ids, np.int64)[link_b]])
+
+        # Both sides' tokens by group, A first, each with the sign that follows it.
+        side = np.repeat([0, 1], [len(a_ids), len(b_ids)])
+        groups = np.concatenate([a_groups, b_groups])
+        order = np.lexsort((side, groups))
+        sign = np.where(np.diff(groups[order], append=-1) != 0, 2, np.diff(side[order], append=0) != 0)
+        labels = t.labels[sign, np.concatenate([a_ids, b_ids])[order]].tolist()
+        at = np.append(0, np.cumsum(a_sizes + b_sizes)).tolist()
+        self.groups += ["".join(labels[i:j]) if w else None for i, j, w in zip(at, at[1:], whole)]
+        self.counts = np.concatenate([self.counts, np.stack([a_sizes, b_sizes, n_groups, n_links], 1)])
+        self.pairs = np.concatenate([self.pairs, (a_ids[link_a] << B_BITS) | b_ids[link_b]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(n_links)])
         self.numbers.update(zip(pieces, range(len(self.numbers), len(self.numbers) + len(pieces))))
 
-
-def _split(ids: list[int], groups: np.ndarray) -> list[list[int]]:
-    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(ids)]
-    return [ids[i:j] for i, j in zip(cuts, cuts[1:])] if ids else []
+    def _unaltered(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Which pieces both tokenizers give back byte for byte.  The others leave their texts without tokens."""
+        t = self.tokenizers
+        given = [p.encode("utf-8", "replace") for p in pieces]
+        back = [[b"".join(map(held.__getitem__, ids)) for ids in own] for own, held in ((a, t.a_bytes), (b, t.b_bytes))]
+        return [x == y == z for x, y, z in zip(given, *back)]
 
 
 def cut(text: str) -> list[str]:
@@ -161,15 +170,15 @@ def align_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str =
 
 def _aligned(known: AlignedPieces, ids: list, texts: list[str]) -> pd.DataFrame:
     cuts = [cut(text) if text else [] for text in texts]
-    if new := list({p for pieces in cuts for p in pieces if p not in known.numbers}):
+    if new := list(set(chain.from_iterable(cuts)).difference(known.numbers)):
         known.learn(new)
     numbers = [list(map(known.numbers.__getitem__, pieces)) for pieces in cuts]
-    groups = [[known.groups[i] for i in own] for own in numbers]
+    groups = [list(map(known.groups.__getitem__, own)) for own in numbers]
     numbers = [[] if None in g else own for own, g in zip(numbers, groups)]
-    digests = [hashlib.sha256(";".join(g).encode()).hexdigest() if own else "" for own, g in zip(numbers, groups)]
+    digests = [hashlib.sha256("".join(g)[:-1].encode()).hexdigest() if own else "" for own, g in zip(numbers, groups)]
 
     doc = np.repeat(np.arange(len(texts)), [len(own) for own in numbers])
-    piece = np.array([i for own in numbers for i in own], np.int64)
+    piece = np.fromiter(chain.from_iterable(numbers), np.int64, len(doc))
     counts = np.zeros((len(texts), 4), np.int64)
     np.add.at(counts, doc, known.counts[piece])
     links = known.counts[piece, 3]
