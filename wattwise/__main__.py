@@ -16,10 +16,10 @@ import sys
 from pyspark.sql import DataFrame
 
 from wattwise import streaming
-from wattwise.plans import core, refresh, reports, settlement
+from wattwise.plans import core, insights, refresh, reports, settlement
 from wattwise.session import build_session
 
-JOB_MODULES = (core, refresh, reports, settlement, streaming)
+JOB_MODULES = (core, insights, refresh, reports, settlement, streaming)
 
 
 def find_job(name: str):

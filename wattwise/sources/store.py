@@ -168,8 +168,13 @@ def temporarily_stored(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield rows
     finally:
-        folder, fs = _hadoop_path(df.sparkSession, path)
-        fs.delete(folder, True)
+        remove_written(df.sparkSession, path)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote and no longer needs."""
+    folder, fs = _hadoop_path(spark, path)
+    fs.delete(folder, True)
 
 
 def _write_step(df: DataFrame) -> tuple[DataFrame, str]:
