@@ -102,7 +102,7 @@ def test_packed_pieces_give_back_every_document(odd):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    for text in ("it's  two", " lead", "a\n b  c", "é 12 '!? x", "tab\t end ", "", " "):
+    for text in ("it's  two", " lead", "a\n b  c", "é 12 '!? x", "tab\t end ", "", " ", "a <|endoftext|> b", "x<|endoftext|>  y", "<|endoftext|>", "<|endoftext|"):
         assert token_ids(text, path).tolist() == whole.encode(text, add_special_tokens=False).ids
     pieces = pack_documents(odd, size=256).collect()
     docs, sequences = defaultdict(list), defaultdict(list)

@@ -45,3 +45,29 @@ def test_benchmark_copies_go_whatever_their_identifier(spark, tables):
     a, b = words(1), words(2)
     rows = [(1, a), (1, f"{b} {ITEM}"), (None, b), (None, f"{ITEM} {a}")]
     assert kept(spark, pipeline.drop_benchmark_copies, rows, tables) == sorted([(1, a), (None, b)], key=str)
+
+
+def test_a_column_named_like_the_row_numbers_is_left_alone(spark, tables):
+    rows = [(1, words(1), 7), (2, words(2), 7), (3, words(2), 7)]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, {pipeline.ROW} bigint")
+    got = pipeline.drop_exact_copies(spark, docs, tables)
+    again = pipeline.drop_near_copies(spark, got, tables)
+    assert sorted((r.doc_id, r[pipeline.ROW]) for r in again.collect()) == [(1, 7), (2, 7)]
+
+
+def test_run_takes_documents_from_raw_texts_to_sequences(spark, tables, tmp_path):
+    folder = str(tmp_path)
+    toxic = [(i, f"{words(i, 20)} {'grumf ' if i % 4 == 0 else ''}{words(i + 5000, 20)}") for i in range(1000, 1300)]
+    rows = toxic + [(1, words(1)), (2, words(1)), (3, f"{words(3)} {ITEM}"), (4, None), (5, "")]
+    schema = "doc_id bigint, text string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    clean = {i for i, _ in toxic if i % 4} | {1, 4}
+    assert {r.doc_id for r in pipeline.run(spark, folder).collect()} == clean
+
+
+def test_run_on_empty_tables_gives_no_sequences(spark, tables, tmp_path):
+    for name, schema in (("documents", "doc_id bigint, text string"), ("labels", "doc_id bigint, toxic int"), ("benchmark", "item_id bigint, text string")):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert pipeline.run(spark, str(tmp_path)).count() == 0

@@ -23,6 +23,8 @@ from wattwise.llm.text import map_texts
 
 # Split pattern that belongs to the byte-level vocabulary's merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Tokens added to the vocabulary: their text is never split.
+ADDED = {"<|endoftext|>": 50256}
 CACHED_WORDS = 500_000
 
 
@@ -33,7 +35,12 @@ class _Words(dict):
         super().__init__()
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in ADDED):
+            return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_ordinary(text)
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("I", self.encode(piece)).tobytes()
@@ -50,7 +57,7 @@ def _words(ranks_path: str) -> _Words:
 
 
 def token_ids(text: str, ranks_path: str) -> np.ndarray:
-    """Ids of ``text`` under the byte-level vocabulary, the same as encoding it in one go.
+    """Ids of ``text`` under the byte-level vocabulary, added tokens included, the same as encoding it in one go.
 
     A single space between two other signs always begins a new token, so the pieces between such
     spaces are encoded on their own and remembered.
