@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
-from wattwise.operators import registers, shifts, similarity, summaries
+from wattwise.operators import decomposition, estimates, patterns, registers, shifts, similarity, summaries
 from wattwise.operators.master import load_profiles
 from wattwise.plans import insights
 from wattwise.plans.context import Inputs
@@ -171,3 +171,74 @@ def test_few_meters_list_every_other_one(spark, shapes):
     got = similarity.similar_meters(shapes.filter("meter_point_id < 4")).collect()
     assert sorted((r.meter_point_id, r.neighbour_id) for r in got) == [(a, b) for a in range(4) for b in range(4) if a != b]
     assert similarity.similar_meters(shapes.filter("meter_point_id < 1")).count() == 0
+
+
+# ---------------------------------------------------------------- trend and week
+
+def test_planted_trend_and_week_are_recovered(spark):
+    days = np.arange(200)
+    trend, weekly = 0.01 * days, np.array([3.0, 1.0, 0.0, -1.0, -1.0, -2.0, 0.0])[days % 7]
+    rows = [(dt.date(2023, 1, 1) + dt.timedelta(int(i)), float(trend[i] + weekly[i])) for i in days if i not in (50, 51, 199)]
+
+    def parts(rows):
+        frame = spark.createDataFrame(rows, "a_date date, value double").repartition(3)
+        return sorted(decomposition.trend_and_week(frame).collect())
+
+    got = parts([*rows, (dt.date(2024, 1, 1), None)])
+    assert len(got) == 199 and [i for i, r in enumerate(got) if r.filled] == [50, 51]
+    assert got[50].value == pytest.approx(rows[49][1] + (rows[50][1] - rows[49][1]) / 3)
+    for i, r in enumerate(got):
+        assert r.value == pytest.approx(r.trend + r.weekly + r.remainder)
+        if not 30 < i < 70:
+            assert abs(r.trend - trend[i]) < 0.1 and abs(r.weekly - weekly[i]) < 0.15
+    for r, up in zip(got, parts([(day, value + 5) for day, value in rows])):
+        assert (up.trend, up.weekly, up.remainder) == pytest.approx((r.trend + 5, r.weekly, r.remainder), abs=1e-9)
+    short = parts(rows[:20])
+    assert len(short) == 20 and all(r.trend is None and r.weekly is None and r.remainder is None for r in short)
+
+
+# ---------------------------------------------------------------- estimates
+
+def test_updated_estimates_follow_earlier_readings_only(spark, sf001):
+    i = Inputs(spark, sf001)
+    from wattwise.operators.settlement import estimate_accuracy_by_month
+    accuracy = estimate_accuracy_by_month(i.agreements, i.estimates, i.profiles, i.readings()).cache()
+    key = estimates.KEY
+    before = {tuple(r[c] for c in key): r for r in estimates.updated_annual_estimates(accuracy).collect()}
+    assert len(before) == accuracy.filter("total_estimate > 0").count()
+    july = dt.date(2023, 7, 1)
+    later = accuracy.withColumn("total_actual", F.when(F.col("month_start") >= F.lit(july), F.col("total_actual") * 9 - 4).otherwise(F.col("total_actual")))
+    after = {tuple(r[c] for c in key): r.updated_estimate for r in estimates.updated_annual_estimates(later).collect()}
+    assert all(r.updated_estimate == after[k] for k, r in before.items() if r.month_start <= july)
+    assert any(r.updated_estimate != after[k] for k, r in before.items()) and all(v >= 0 and math.isfinite(v) for v in after.values())
+    errors = [[abs(r.total_estimate * f - r.total_actual) / r.total_estimate for r in before.values() for f in [g(r)]]
+              for g in (lambda r: 1.0, lambda r: r.updated_estimate / r.estimated_annual_consumption)]
+    assert np.median(errors[1]) < 0.9 * np.median(errors[0])
+
+
+# ---------------------------------------------------------------- heavy use
+
+def test_patterns_equal_brute_force(spark):
+    draw = random.Random(8)
+    rows = []
+    for meter in range(6):
+        for day in range(5):
+            for slot in range(0, 48, 2):
+                heavy = slot in (34, 36, 38) and draw.random() < 0.7 or slot == 14 and draw.random() < 0.2
+                rows.append((meter, dt.datetime(2023, 5, 1 + day, slot // 2), 5.0 if heavy else draw.random()))
+    rows += [(1, rows[0][1], None), (None, rows[0][1], 9.0), (1, dt.datetime(2023, 5, 1, 0, 7), 9.0), (7, dt.datetime(2023, 5, 1), 1.0)]
+    readings = spark.createDataFrame(rows, "meter_point_id bigint, settlement_timestamp_utc timestamp_ntz, smart_meter_consumption double")
+    days = {}
+    for meter, at, value in rows[:-4] + rows[-1:]:
+        days.setdefault((meter, at.date()), {})[at.strftime("%H:%M")] = value
+    sets = [{t for t, v in own.items() if v > 2 * np.median(list(own.values()))} for own in days.values()]
+    times = sorted(set().union(*sets))
+    expected = {}
+    for size in range(2, len(times) + 1 if len(times) < 14 else 5):
+        for some in combinations(times, size):
+            n = sum(set(some) <= own for own in sets)
+            if 10 * n >= len(sets):
+                expected[",".join(some)] = (size, n)
+    got = patterns.heavy_use_patterns(patterns.heavy_half_hours(readings).cache()).collect()
+    assert expected and {r.half_hours: (r.n_half_hours, r.n_days) for r in got} == expected
+    assert all(r.support == r.n_days / len(sets) for r in got)

@@ -1,5 +1,8 @@
 """The streaming master: late extract files, restarts and the daily result."""
 
+import datetime as dt
+from collections import defaultdict
+
 import pytest
 
 from tests.support import assert_same_rows
@@ -11,7 +14,7 @@ from wattwise.operators.readings import stitch_shards
 from wattwise.plans.context import Inputs
 from wattwise.sources import store
 from wattwise.sources.manifest import AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS
-from wattwise.streaming import master_stream
+from wattwise.streaming import master_stream, outages
 
 
 def master_of_present(spark, root, shards):
@@ -83,3 +86,39 @@ def test_stream_reads_extracts_that_are_folders_of_part_files(spark, sf001, tmp_
     got = streaming.streaming_master(spark, root).collect()
     assert len(got) > 0
     assert_same_rows(got, batch_master(spark, root), "folders")
+
+
+def expected_alerts(readings):
+    """Alerts by a plain walk over each meter's half hours."""
+    half = dt.timedelta(minutes=30)
+    times = defaultdict(set)
+    for r in readings:
+        at = r.settlement_timestamp_utc
+        if r.meter_point_id is not None and at is not None and at.minute % 30 == at.second == at.microsecond == 0:
+            times[r.meter_point_id].add(at)
+    latest = max(max(own) for own in times.values())
+    out = []
+    for meter, own in times.items():
+        ordered = sorted(own)
+        for before, after in zip(ordered, [*ordered[1:], None]):
+            missing = ((after or latest + half) - before) // half - 1
+            if missing >= 48:
+                out.append((meter, before + half, after, missing))
+    return out
+
+
+def test_outage_alerts_follow_late_files_and_restarts(spark, sf001, tmp_path, monkeypatch):
+    root = copy_inputs(sf001, str(tmp_path / "in"), {READING_SHARDS[0], READING_SHARDS[3]})
+    inputs = Inputs(spark, root)
+    early = stitch_shards({name: inputs.table(name) for name in (READING_SHARDS[0], READING_SHARDS[3])}).collect()
+    assert_same_rows(streaming.outage_alerts(spark, root).collect(), expected_alerts(early), "first files")
+    copy_inputs(sf001, root, {READING_SHARDS[1], READING_SHARDS[2]})
+    real = outages.replace_table
+    monkeypatch.setattr(outages, "replace_table", lambda *args: 1 / 0)  # simulated loss after the runs are stored
+    with pytest.raises(Exception):
+        streaming.outage_alerts(spark, root)
+    monkeypatch.setattr(outages, "replace_table", real)
+    expected = expected_alerts(Inputs(spark, root).readings().collect())
+    assert expected
+    for _ in range(2):
+        assert_same_rows(streaming.outage_alerts(spark, root).collect(), expected, "all files")

@@ -1,5 +1,6 @@
-"""Continuous building of the master table as reading extracts arrive."""
+"""Results kept up to date as reading extracts arrive: the master table, its daily means and outage alerts."""
 
 from wattwise.streaming.master_stream import streaming_daily_elasticity, streaming_master
+from wattwise.streaming.outages import outage_alerts
 
-__all__ = ["streaming_daily_elasticity", "streaming_master"]
+__all__ = ["outage_alerts", "streaming_daily_elasticity", "streaming_master"]

@@ -54,7 +54,8 @@ def extract_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     return stream.select(*READING_COLUMNS, name.alias("_extract"))
 
 
-def _trimmed(batch: DataFrame) -> DataFrame:
+def trimmed_batch(batch: DataFrame) -> DataFrame:
+    """Different readings of a batch without the rows that stitching trims off their extract."""
     keep = F.lit(True)
     for name, cutoff in SHARD_CUTOFFS.items():
         keep = keep & ((F.col("_extract") != name)
@@ -73,7 +74,7 @@ class MasterSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _trimmed(batch).withColumn("month_start", month_start(TS))
+        rows = trimmed_batch(batch).withColumn("month_start", month_start(TS))
         if path_exists(spark, self.readings_path):
             # A repeat has the same time, hence the same month: only those
             # months of earlier batches are read (partition pruning).
