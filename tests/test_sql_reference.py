@@ -11,11 +11,11 @@ import pytest
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck
 from wattwise import streaming
-from wattwise.plans import core, core_sql, refresh, refresh_sql, reports, reports_sql, settlement, settlement_sql
+from wattwise.plans import billing_sql, core, core_sql, refresh, refresh_sql, reports, reports_sql, settlement, settlement_sql
 from wattwise.streaming import stream_sql
 
 SQL = {**core_sql.SQL_BY_QUERY, **reports_sql.SQL_BY_QUERY, **refresh_sql.SQL_BY_QUERY,
-       **settlement_sql.SQL_BY_QUERY, **stream_sql.SQL_BY_QUERY}
+       **settlement_sql.SQL_BY_QUERY, **billing_sql.SQL_BY_QUERY, **stream_sql.SQL_BY_QUERY}
 MODULES = [core, reports, refresh, settlement, streaming]
 
 
