@@ -181,6 +181,22 @@ def test_toxic_words_are_learned_and_located(spark, odd):
     assert all(r.score < 0.3 for r in score_toxicity(odd, model).collect())
 
 
+def test_a_stem_tells_only_where_it_recurs(spark):
+    def text(i):
+        draw = random.Random(i)
+        out = words(i, 60).split()
+        # Toxic texts use three words of the made-up stem; every eighth harmless one uses a single such word.
+        for at in (10, 30, 50) if i % 4 == 0 else (30,) if i % 8 == 1 else ():
+            out[at] = "grumf" + "".join(draw.choices("klmnop", k=3))
+        return " ".join(out)
+    docs = spark.createDataFrame([(i, text(i), "", "", None) for i in range(800)], SCHEMA)
+    model = train_toxic_field(docs, docs.where("doc_id < 600").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    assert "grumf" in model.features
+    scored = {r.id: r for r in score_toxicity(docs.where("doc_id >= 600"), model).collect()}
+    assert {i for i, r in scored.items() if r.score >= 0.3} == set(range(600, 800, 4))
+    assert all(text(i)[s.start:s.end].startswith("grumf") for i, r in scored.items() for s in r.spans)
+
+
 def test_near_copies_of_a_toxic_text_do_not_hide_its_words(spark):
     rows = [(i, f"{words(i, 20)} {'grumf ' if i % 4 == 0 else ''}{words(i + 1000, 20)}") for i in range(400)]
     copied = f"{words(7, 20)} grumf {words(8, 20)}".split()

@@ -1,8 +1,8 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Only documents carry labels, so the words that set toxic documents apart label the tokens of a
-training sample.  The field learns from those tokens how much each word or word stem and each
-neighbouring tag counts.  Forward-backward marginals then give every token its probability; they
+training sample.  A word may tell by itself, or by a stem that the text uses again nearby.  The field
+learns from those tokens how much each of them and each neighbouring tag counts.  Forward-backward marginals then give every token its probability; they
 add up to the document's score and mark the offending places.
 """
 
@@ -23,12 +23,13 @@ from wattwise.llm.text import column, ids_and_texts, map_texts, plain_bytes
 STEMS = (5, 4)
 SEGMENT = 32
 RUN = 5
+NEAR = 200
 CACHED_WORDS = 500_000
 _TOKEN = re.compile(rb"\S+")
 
 
 def _forms(word: bytes) -> list[str]:
-    """A word's features, the most specific first: itself, then its stems."""
+    """What may tell about a word: itself, then its stems, the longest first."""
     text = word.decode("utf-8", "ignore")
     return ["=" + text] + [text[:n] for n in STEMS if len(text) >= n]
 
@@ -47,6 +48,15 @@ class _Observed(dict):
         return number
 
 
+def _lone(forms: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which tokens have no other of the same form within ``NEAR`` places."""
+    order = np.lexsort((places, forms))
+    close = (np.diff(forms[order]) == 0) & (np.diff(places[order]) <= NEAR)
+    lone = np.empty(len(forms), bool)
+    lone[order] = ~(np.append(close, False) | np.append(False, close))
+    return lone
+
+
 @dataclass
 class ToxicField:
     """Trained weights: per feature the toxic tag's advantage, and the four transitions between tags."""
@@ -57,6 +67,7 @@ class ToxicField:
 
     def __post_init__(self) -> None:
         self.observed = _Observed(self.features)
+        self.stems = np.array([False, *(f[0] != "=" for f in self.features)])
         step = np.exp(self.moves) * np.exp([0.0, self.weights[0]])
         self.gaps = [np.eye(2)]
         for _ in range(64):
@@ -66,6 +77,14 @@ class ToxicField:
     def __reduce__(self):
         return ToxicField, (self.features, self.weights, self.moves)
 
+    def observe(self, words: list[bytes]) -> np.ndarray:
+        """Feature number of each token of a text; a stem counts only where it is used again nearby."""
+        seen = np.fromiter(map(self.observed.__getitem__, words), np.int64, len(words))
+        places = np.flatnonzero(self.stems[seen])
+        if len(places):
+            seen[places[_lone(seen[places], places)]] = 0
+        return seen
+
     def marginals(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the telling tokens and the probability of the toxic tag at each.
 
@@ -129,7 +148,7 @@ def _fit_field(segments: np.ndarray, tags: np.ndarray, times: np.ndarray, count:
 
 
 def _uses(texts: list[list[bytes]]) -> tuple[dict[str, float], float]:
-    """In how many documents each word and stem is used, and how many documents there are, repeats counted once.
+    """In how many documents each word is used and each stem recurs, and how many documents there are, repeats counted once.
 
     Documents that have a word inside the same run of ``RUN`` words share one use of it.  So neither
     near copies of a text nor a passage that many documents quote outweigh the word's other uses,
@@ -157,9 +176,12 @@ def _uses(texts: list[list[bytes]]) -> tuple[dict[str, float], float]:
     for level in range(1 + len(STEMS)):
         names: dict[str, int] = {}
         form = np.array([names.setdefault(f[level], len(names)) if len(f) > level else -1 for f in forms])[word]
+        if level:
+            # Texts lie so far apart that no stem recurs across them.
+            form[_lone(form, np.arange(len(word)) + doc * NEAR)] = -1
         total = pd.Series(share).groupby([form, doc]).max().groupby(level=0).sum()
         for f, i in names.items():
-            uses[f] = uses.get(f, 0.0) + total.at[i]
+            uses[f] = uses.get(f, 0.0) + total.get(i, 0.0)
     return uses, float(pd.Series(share).groupby(doc).mean().sum()) + sum(not words for words in texts)
 
 
@@ -195,7 +217,11 @@ def train_toxic_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         return ToxicField({}, np.array([-6.0]))
     texts = ids_and_texts(docs, id_col, text_col).where(F.length("text") <= longest)
     rows = texts.join(F.broadcast(chosen), "id").select("text", "toxic").distinct().collect()
+    return fit_toxic_field([(row["text"], row["toxic"]) for row in rows], evidence, min_ratio, min_words)
+
 
+def fit_toxic_field(rows: list[tuple[str, int]], evidence: float = 25.0, min_ratio: float = 8.0, min_words: int = 8) -> ToxicField:
+    """Learn from texts with their labels; the arguments are those of ``train_toxic_field``."""
     tokens = [(plain_bytes(text).split(), toxic) for text, toxic in rows]
     (harmless, clean), (found, bad) = (_uses([words for words, toxic in tokens if toxic == label]) for label in (0, 1))
     likely = set()
@@ -212,13 +238,15 @@ def train_toxic_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     words_of, commonest = Counter(f for f, _ in wordings), Counter()
     for (f, _), n in wordings.items():
         commonest[f] = max(commonest[f], n)
-    telling = sorted(f for f in likely if f[0] == "=" or words_of[f] >= min_words and 2 * commonest[f] <= variety[f])
-    features = {f: i + 1 for i, f in enumerate(telling)}
-    observed = _Observed(features)
+    stems = {f for f in likely if f[0] != "=" and words_of[f] >= min_words and 2 * commonest[f] <= variety[f]}
+    # The words of a telling stem may well occur alone in harmless texts.
+    single = {f for f in likely if f[0] == "=" and stems.isdisjoint(f[1:1 + n] for n in STEMS)}
+    features = {f: i + 1 for i, f in enumerate(sorted(single | stems))}
+    observe = ToxicField(features, np.zeros(len(features) + 1)).observe
 
     segments, tags = [], []
     for words, toxic in tokens:
-        seen = np.fromiter(map(observed.__getitem__, words), np.int64, len(words))
+        seen = observe(words)
         seen = np.pad(seen, (0, -len(seen) % SEGMENT if len(seen) else SEGMENT))
         for at in range(0, len(seen), SEGMENT):
             part = seen[at:at + SEGMENT]
@@ -242,13 +270,12 @@ def score_toxicity(docs: DataFrame, model: ToxicField, id_col: str = "doc_id", t
     the tokens with a marginal of ``min_span`` or more.
     """
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = model.observed.__getitem__
         for batch in batches:
             scores, spans = [], []
             for text in batch["text"]:
                 plain = plain_bytes(text)
                 words = plain.split()
-                seen = np.fromiter(map(number, words), np.int64, len(words))
+                seen = model.observe(words)
                 if not seen.any():
                     scores.append(0.0)
                     spans.append([])
