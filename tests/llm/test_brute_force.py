@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattwise.llm.decontamination import find_benchmark_copies
+from wattwise.llm import language_model
 from wattwise.llm.language_id import ContextTrees
 from wattwise.llm.language_model import score_texts
 from wattwise.llm.secret_scan import KINDS, RandomnessModel, find_secrets, train_randomness
@@ -35,6 +36,30 @@ def test_single_word_scores_equal_counting_by_hand(spark):
     assert [r[5] for r in got] == pytest.approx([r[5] for r in want])
 
 
+def test_scores_do_not_depend_on_how_words_are_spread(spark, monkeypatch):
+    draw = random.Random(4)
+    usual = words(draw, 60)
+    rows = [(i, " ".join("of the" if draw.random() < 0.4 else draw.choice(usual) for _ in range(40))) for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(6, "doc_id").cache()
+
+    def scores():
+        return {r["id"]: r for r in score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
+    spread = scores()
+    rows = docs.select(F.col("doc_id").cast("string").alias("id"), "text", F.lit(False).alias("held_out"))
+    frequent = language_model._frequent(rows, 20_000)
+    assert len(frequent.pairs)
+    parts = language_model._shards(rows, frequent, 20_000).where("shard >= 0").select(F.expr("aggregate(parts, 0L, (n, p) -> n + length(p.docs) div 2)").alias("n"))
+    assert parts.agg(F.max("n")).first()[0] < 3000
+    assert whole.keys() == spread.keys()
+    for key, one in whole.items():
+        assert tuple(one)[:5] == tuple(spread[key])[:5]
+        assert spread[key].base_score == pytest.approx(one.base_score)
+        assert spread[key].score == pytest.approx(one.score, rel=0.03)
+
+
 def test_code_lengths_equal_coding_byte_by_byte():
     order, draw = 3, random.Random(2)
     texts = {"xx": [" ".join(words(draw, 30, "aeiost")) for _ in range(4)], "yy": [" ".join(words(draw, 30, "klmnoö")) for _ in range(3)]}

@@ -8,7 +8,8 @@ a text's probability averages the predictions of several seatings.
 
 The corpus is kept as shards by word: all that is known of a word lies in one shard, next to the
 places where documents use it.  A sweep is one pass over the shards that exchanges only the
-contexts' totals.  Very frequent words are spread over many shards by context.
+contexts' totals.  Words too frequent for one shard are spread over many by context, and pairs of
+words too frequent for one shard by block of documents.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from wattwise.sources.store import stored
 
 CONTEXTS = 1 << 14
 BLOCK_TOKENS, BLOCK_DOCS = 1_000_000, 1 << 15
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 SLICE = 2048
 END = np.uint64(xxhash.xxh3_64_intdigest(b" end"))
 START_CONTEXT = 0
@@ -41,47 +42,91 @@ def _codes(text: str) -> np.ndarray:
     return np.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), END)
 
 
-def _frequent_words(rows: DataFrame, sample: int = 5000, share: float = 0.002) -> np.ndarray:
-    """Hashes of words that make up at least ``share`` of a sample's tokens, at most ``1 / share`` of them.
+def _tokens(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of ``texts`` end to end, the context of each, and the texts' lengths."""
+    sizes = np.array([len(t) for t in texts])
+    word = np.concatenate(texts)
+    context = np.empty(len(word), np.uint16)
+    context[1:] = 1 + word[:-1] % np.uint64(CONTEXTS - 1)
+    context[np.cumsum(sizes) - sizes] = START_CONTEXT
+    return word, context, sizes
 
-    They only decide how the work is spread.
+
+def _pair_codes(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return word ^ (context.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _places(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` occur in the sorted array ``known``, and where."""
+    if not len(known):
+        return np.zeros(0, int), np.zeros(0, int)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    found = np.flatnonzero(known[at] == values)
+    return found, at[found]
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """Words, and words after a context, whose tokens are spread over shards.
+
+    ``pairs`` holds sorted codes, ``pair_word`` the place of each pair's word in ``words``.
     """
-    part = min(1.0, sample / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * part)).select("text")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                words, n = np.unique(np.concatenate([_codes(t) for t in batch["text"]]), return_counts=True)
-                often = n >= share * n.sum() / 4
-                yield pd.DataFrame({"word": np.append(words[often], 0).astype(np.uint64).view(np.int64), "n": np.append(n[often], n[~often].sum())})
+    words: np.ndarray
+    pairs: np.ndarray
+    pair_word: np.ndarray
+    pair_context: np.ndarray
 
-    counts = chosen.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return np.sort(np.array([r["word"] for r in counts.where((F.col("n") >= share * total) & (F.col("word") != 0)).collect()], np.int64).view(np.uint64))
 
+def _frequent(rows: DataFrame, tokens: int, sample: int = 5000, share: float = 0.002) -> Frequent:
+    """Words and pairs that make up at least ``share`` of a sample's tokens, or a quarter of a shard if that is less.
 
-def _shards(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+    They only decide how the work is spread.  The sample grows with the corpus so that each is seen
+    some 40 times.  There are at most four times as many words as shards, or ``1 / share``.
+    """
+    share = min(share, SHARD_TOKENS / 4 / max(1, tokens))
+    part = min(1.0, max(sample / max(1, rows.count()), 40 / share / max(1, tokens)))
+    # The identifier is hashed too, or the copies of a text would be drawn all together.
+    chosen = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < int(1_000_000 * part)).select("text")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                word, context, _ = _tokens([_codes(t) for t in batch["text"]])
+                for codes, places in ((word, np.full(len(word), -1)), (_pair_codes(word, context), context.astype(int))):
+                    _, first, n = np.unique(codes, return_index=True, return_counts=True)
+                    often = n >= share * len(word) / 4
+                    yield pd.DataFrame({"word": word[first[often]].view(np.int64), "context": places[first[often]], "n": n[often]})
+                yield pd.DataFrame({"word": [0], "context": [-2], "n": [len(word)]})
+
+    counts = stored(chosen.mapInPandas(count, "word long, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n")))
+    total = counts.where("context = -2").agg(F.sum("n")).first()[0] or 0
+    found = counts.where((F.col("n") >= share * total) & (F.col("context") > -2)).select("word", "context").collect()
+    word = np.array([r["word"] for r in found], np.int64).view(np.uint64)
+    context = np.array([r["context"] for r in found], int)
+    words, pair = np.unique(word), context >= 0
+    codes = _pair_codes(word[pair], context[pair])
+    order = np.argsort(codes)
+    return Frequent(words, codes[order], np.searchsorted(words, word[pair][order]), context[pair][order])
+
+
+def _shards(rows: DataFrame, frequent: Frequent, tokens: int) -> DataFrame:
     """All tokens by word: one row per shard with a part from every block of documents, and the blocks' own rows.
 
     A part lists its distinct words, how many tokens each has, and per token the context and the
     document, whose top bit marks documents not to learn from.
     """
-    characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = int(characters / 6 / SHARD_TOKENS) + 1
+    count = tokens // SHARD_TOKENS + 1
 
     def ship(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 24
         ids, texts, held, tokens = [], [], [], 0
 
         def flush() -> pd.DataFrame:
-            sizes = np.array([len(t) for t in texts])
-            word = np.concatenate(texts)
-            context = np.empty(len(word), np.uint16)
-            context[1:] = 1 + word[:-1] % np.uint64(CONTEXTS - 1)
-            context[np.cumsum(sizes) - sizes] = START_CONTEXT
+            word, context, sizes = _tokens(texts)
             doc = np.repeat(np.arange(len(sizes), dtype=np.uint16) | np.array(held, np.uint16) << 15, sizes)
-            spread = np.where(np.isin(word, frequent), context, 0).astype(np.uint64)
+            spread = np.where(np.isin(word, frequent.words), context, 0).astype(np.uint64)
+            spread[_places(frequent.pairs, _pair_codes(word, context))[0]] += np.uint64(xxhash.xxh3_64_intdigest(str(block)) >> 32)
             shard = ((word >> np.uint64(20)) + spread * np.uint64(0x9E3779B1)) % np.uint64(count)
             order = np.lexsort((word, shard))
             word, context, doc, shard = word[order], context[order], doc[order], shard[order]
@@ -115,19 +160,18 @@ def _shards(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
 class Totals:
     """What the restaurants need to know of one another."""
 
-    frequent: np.ndarray
+    frequent: Frequent
     sums: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    # Layout of ``sums``: customers and tables by context, count and parent customers by frequent word, then the rest.
+    # Layout of ``sums``: customers and tables by context, count and parent customers by frequent word, customers by
+    # frequent pair, then the rest.
     REST = ("tokens", "words", "once", "twice", "customers", "tables")
 
     def __post_init__(self) -> None:
+        parts = [CONTEXTS, CONTEXTS, len(self.frequent.words), len(self.frequent.words), len(self.frequent.pairs), len(self.REST)]
         if not len(self.sums):
-            self.sums = np.zeros(2 * CONTEXTS + 2 * len(self.frequent) + len(self.REST))
-        k, f = CONTEXTS, len(self.frequent)
-        self.seated, self.tabled = self.sums[:k], self.sums[k:2 * k]
-        self.counts, self.parents = self.sums[2 * k:2 * k + f], self.sums[2 * k + f:2 * k + 2 * f]
-        self.rest = self.sums[2 * k + 2 * f:]
+            self.sums = np.zeros(sum(parts))
+        self.seated, self.tabled, self.counts, self.parents, self.pairs, self.rest = np.split(self.sums, np.cumsum(parts)[:-1])
 
     def get(self, name: str) -> float:
         return float(self.rest[self.REST.index(name)])
@@ -137,9 +181,12 @@ class Totals:
 
 
 class Shard:
-    """The tokens of a shard's words, and the customers of each word in each context."""
+    """The tokens of a shard's words, and the customers of each word in each context.
 
-    def __init__(self, parts: list[dict], frequent: np.ndarray):
+    Of frequent words and pairs, other shards hold tokens too.
+    """
+
+    def __init__(self, parts: list[dict], frequent: Frequent):
         distinct = [np.frombuffer(p["words"], np.uint64) for p in parts]
         self.words, place = np.unique(np.concatenate(distinct), return_inverse=True)
         word = np.repeat(place, np.concatenate([np.frombuffer(p["runs"], "<u4") for p in parts]))
@@ -152,9 +199,10 @@ class Shard:
         self.word, self.context = pairs >> 16, pairs & 0xFFFF
         self.customers = np.bincount(self.pair, doc < BLOCK_DOCS, len(pairs)).astype(np.int64)
         self.count = np.bincount(self.word, self.customers, len(self.words))
-        at = np.minimum(np.searchsorted(frequent, self.words), max(0, len(frequent) - 1))
-        self.often = np.flatnonzero(frequent[at] == self.words) if len(frequent) else np.zeros(0, int)
-        self.often_at = at[self.often]
+        self.often, self.often_at = _places(frequent.words, self.words)
+        self.shared, self.shared_at = _places(frequent.pairs, _pair_codes(self.words[self.word], self.context))
+        self.own = np.ones(len(pairs), bool)
+        self.own[self.shared] = False
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -177,24 +225,37 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
 
 @dataclass
 class Seating:
-    """One sampled seating of a shard."""
+    """One sampled seating of a shard, with all customers and tables of the pairs that it shares."""
 
+    customers: np.ndarray
     tables: np.ndarray
     parent_customers: np.ndarray
     parent_tables: np.ndarray
     parent: np.ndarray
 
 
-def _sample(shard: Shard, totals: Totals, discounts: tuple[float, float], strength: float, random: np.random.Generator) -> Seating:
+def _shared_tables(totals: Totals, discount: float, strength: float, seed: list[int]) -> np.ndarray:
+    """Tables of the frequent pairs; every shard draws the same ones."""
+    frequent, words = totals.frequent, totals.get("words")
+    parent = (totals.counts[frequent.pair_word] + 0.5) / (totals.get("tokens") + 0.5 * (words + 1))
+    opening = strength + discount * totals.tabled[frequent.pair_context]
+    return seat(totals.pairs.astype(np.int64), opening * parent, discount, np.random.default_rng(seed))
+
+
+def _sample(shard: Shard, totals: Totals, discounts: tuple[float, float], strength: float, seed: list[int], number: int) -> Seating:
     """Seat the shard's customers given the totals of all others, then their tables in the restaurant above."""
     low, high = discounts
+    random = np.random.default_rng([*seed, number])
     base = 1 / (totals.get("words") + 1)
     count = shard.count.copy()
     count[shard.often] = totals.counts[shard.often_at]
     parent = (count + 0.5) / (totals.get("tokens") + 0.5 * (totals.get("words") + 1))
     opening = strength + low * totals.tabled[shard.context]
-    tables = seat(shard.customers, opening * parent[shard.word], low, random)
+    tables = seat(np.where(shard.own, shard.customers, 0), opening * parent[shard.word], low, random)
     above = np.bincount(shard.word, tables, len(shard.words)).astype(np.int64)
+    customers_here = shard.customers.copy()
+    customers_here[shard.shared] = totals.pairs[shard.shared_at]
+    tables[shard.shared] = _shared_tables(totals, low, strength, seed)[shard.shared_at]
     mine = above.copy()
     if totals.get("customers"):
         above[shard.often] = totals.parents[shard.often_at]
@@ -202,10 +263,10 @@ def _sample(shard: Shard, totals: Totals, discounts: tuple[float, float], streng
     higher = seat(above, np.full(len(above), weight * base), high, random)
     customers = totals.get("customers") or totals.get("tokens")
     parent = (np.maximum(above - high * higher, 0) + weight * base) / (strength + customers)
-    return Seating(tables, mine, higher, parent)
+    return Seating(customers_here, tables, mine, higher, parent)
 
 
-def _summed(shards: DataFrame, frequent: np.ndarray, measure) -> Totals:
+def _summed(shards: DataFrame, frequent: Frequent, measure) -> Totals:
     """Add up what ``measure`` puts into the totals, over all shards."""
     size = len(Totals(frequent).sums)
 
@@ -244,34 +305,44 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(column(id_col).cast("string").alias("id"), F.coalesce(column(text_col), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    frequent = _frequent_words(rows)
-    shards = _shards(rows, frequent)
+    tokens = int((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / 6)
+    frequent = _frequent(rows, tokens)
+    shards = _shards(rows, frequent, tokens)
 
     def count(_: int, shard: Shard, totals: Totals) -> None:
         np.add.at(totals.seated, shard.context, shard.customers)
-        np.add.at(totals.tabled, shard.context, np.minimum(shard.customers, 1))
+        own = shard.customers[shard.own]
+        np.add.at(totals.tabled, shard.context[shard.own], np.minimum(own, 1))
         np.add.at(totals.counts, shard.often_at, shard.count[shard.often])
+        np.add.at(totals.pairs, shard.shared_at, shard.customers[shard.shared])
         totals.add("tokens", shard.count.sum())
         totals.add("words", np.count_nonzero(np.delete(shard.count, shard.often)))
-        totals.add("once", np.count_nonzero(shard.customers == 1))
-        totals.add("twice", np.count_nonzero(shard.customers == 2))
+        totals.add("once", np.count_nonzero(own == 1))
+        totals.add("twice", np.count_nonzero(own == 2))
 
     known = _summed(shards, frequent, count)
     known.add("words", np.count_nonzero(known.counts))
+    np.add.at(known.tabled, frequent.pair_context, np.minimum(known.pairs, 1))
+    known.add("once", np.count_nonzero(known.pairs == 1))
+    known.add("twice", np.count_nonzero(known.pairs == 2))
     once, twice = known.get("once"), known.get("twice")
     discounts = (min(0.95, max(0.1, once / max(1.0, once + 2 * twice))), 0.5)
 
     totals = known
     for sweep in range(sweeps):
         def reseat(number: int, shard: Shard, new: Totals, now: Totals = totals) -> None:
-            drawn = _sample(shard, now, discounts, strength, np.random.default_rng([seed, sweep, number]))
-            np.add.at(new.tabled, shard.context, drawn.tables)
+            drawn = _sample(shard, now, discounts, strength, [seed, sweep], number)
+            np.add.at(new.tabled, shard.context[shard.own], drawn.tables[shard.own])
             np.add.at(new.parents, shard.often_at, drawn.parent_customers[shard.often])
             new.add("customers", drawn.parent_customers.sum())
             new.add("tables", np.delete(drawn.parent_tables, shard.often).sum())
 
         drawn = _summed(shards, frequent, reseat)
-        drawn.seated[:], drawn.counts[:] = known.seated, known.counts
+        drawn.seated[:], drawn.counts[:], drawn.pairs[:] = known.seated, known.counts, known.pairs
+        shared = _shared_tables(totals, discounts[0], strength, [seed, sweep])
+        np.add.at(drawn.tabled, frequent.pair_context, shared)
+        np.add.at(drawn.parents, frequent.pair_word, shared)
+        drawn.add("customers", shared.sum())
         for name in ("tokens", "words"):
             drawn.add(name, known.get(name))
         drawn.add("tables", np.count_nonzero(known.counts))
@@ -283,9 +354,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 shard = Shard(parts, frequent)
                 chance = np.zeros(len(shard.word))
                 for sample in range(samples):
-                    drawn = _sample(shard, totals, discounts, strength, np.random.default_rng([seed, sweeps + sample, number]))
+                    drawn = _sample(shard, totals, discounts, strength, [seed, sweeps + sample], number)
                     opening = strength + discounts[0] * totals.tabled[shard.context]
-                    chance += (shard.customers - discounts[0] * drawn.tables + opening * drawn.parent[shard.word]) / (
+                    chance += (drawn.customers - discounts[0] * drawn.tables + opening * drawn.parent[shard.word]) / (
                         strength + totals.seated[shard.context])
                 seen = shard.count.copy()
                 seen[shard.often] = totals.counts[shard.often_at]
