@@ -88,6 +88,16 @@ def test_stream_reads_extracts_that_are_folders_of_part_files(spark, sf001, tmp_
     assert_same_rows(got, batch_master(spark, root), "folders")
 
 
+def test_many_part_files_take_few_batches(spark, sf001, tmp_path):
+    root = str(tmp_path / "in")
+    for name in READING_SHARDS:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(10).write.parquet(f"{root}/{name}.parquet")
+    alerts = streaming.outage_alerts(spark, root).collect()
+    assert_same_rows(alerts, expected_alerts(Inputs(spark, root).readings().collect()), "part files")
+    runs = store.read_table(spark, Inputs(spark, root).table_path("streaming/outages/runs"))
+    assert 1 < runs.select("batch_id").distinct().count() <= master_stream.MAX_BATCHES
+
+
 def expected_alerts(readings):
     """Alerts by a plain walk over each meter's half hours."""
     half = dt.timedelta(minutes=30)

@@ -22,6 +22,8 @@ No watermark is used: a late reading is processed like any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
@@ -31,7 +33,7 @@ from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, demand_pric
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir
-from wattwise.sources.store import path_exists, read_table, replace_partitions, table_is_complete, temporarily_stored
+from wattwise.sources.store import any_path_matches, path_exists, read_table, replace_partitions, table_is_complete, temporarily_stored
 
 READING_SCHEMA = StructType([
     StructField("meter_point_id", LongType()),
@@ -41,14 +43,26 @@ READING_SCHEMA = StructType([
 STORED_READINGS = StructType([*READING_SCHEMA, StructField("month_start", DateType()), StructField("batch_id", LongType())])
 EXTRACT_GLOB = "smart_meter_consumption_filtered_q*.parquet"
 EXTRACT_NAME = r"(smart_meter_consumption_filtered_q[^/]*)\.parquet"
+# Every batch has fixed costs and looks back at earlier ones, so many part files share a batch.
+MAX_BATCHES = 8
+
+
+def batch_files(spark: SparkSession, folder: str) -> int:
+    """Files per batch with which all extracts in ``folder`` take at most ``MAX_BATCHES`` batches."""
+    extracts = f"{folder.rstrip('/')}/{EXTRACT_GLOB}"
+    if not any_path_matches(spark, extracts):
+        return 1
+    files = spark.read.schema(READING_SCHEMA).parquet(extracts).inputFiles()
+    return max(1, math.ceil(len(files) / MAX_BATCHES))
 
 
-def extract_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def extract_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of arriving extracts with the extract's table name in ``_extract``.
 
     An extract is one file or a folder of part files; its name comes from the path.
     """
-    stream = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(READING_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch or batch_files(spark, folder))
               .parquet(f"{folder.rstrip('/')}/{EXTRACT_GLOB}"))
     name = F.regexp_extract(F.col("_metadata.file_path"), EXTRACT_NAME, 1)
     return stream.select(*READING_COLUMNS, name.alias("_extract"))
@@ -108,7 +122,7 @@ class MasterSink:
         replace_partitions(days.select("*", tag), self.days_path, ["batch_id"])
 
 
-def run_master_stream(spark: SparkSession, root: str, state: str, files_per_batch: int = 1) -> MasterSink:
+def run_master_stream(spark: SparkSession, root: str, state: str, files_per_batch: int | None = None) -> MasterSink:
     """Process every extract file present in ``root`` and stop (``availableNow``).
 
     Progress is kept in ``{state}/_checkpoint``: a later call resumes with the
