@@ -21,7 +21,7 @@ def copy_inputs(src: str, dst: str, tables=None) -> str:
     for path in glob.glob(os.path.join(src, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         if tables is None or name in tables:
-            shutil.copy(path, dst)
+            shutil.copyfile(path, os.path.join(dst, os.path.basename(path)))
     return dst
 
 
