@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+from wattwise.operators import analytics as an
 from wattwise.operators import rollups as ro
 from wattwise.operators.intervals import PROFILE_KEY
 from wattwise.operators.master import SHARE, TS, demand_price_elasticity, load_profiles
@@ -49,3 +50,11 @@ def test_packed_load_profile_keeps_repeated_and_odd_times(spark):
     packed = load_profiles(rows).daily_side().collect()
     found = sorted((float(r.offset), slot, share) for r in packed for slot, share in enumerate(r.shares) if share is not None)
     assert found == [(0, 1, 0.1), (0, 1, 0.1), (0, 1, 0.2), (0, 47, 0.3), (1.5, 1, 0.4)]
+
+
+def test_analyses_by_meter_and_day_move_the_master_no_more(spark, sf001):
+    i = Inputs(spark, sf001)
+    master = i.build_master(keep_day=True)
+    moves = plan_text(master).count("Exchange hashpartitioning")
+    for analysis in (an.meter_daily_totals, an.master_fanout):
+        assert plan_text(analysis(master)).count("Exchange hashpartitioning") == moves

@@ -17,7 +17,7 @@ from wattwise.functions.time import (
 )
 from wattwise.operators.intervals import FLAGS
 from wattwise.operators.master import (
-    ANNUAL, DEVIATION, ESTIMATE, METER, READING, SHARE, TS,
+    ANNUAL, DEVIATION, ESTIMATE, METER, READING, SHARE, TS, with_day,
 )
 
 HISTOGRAM_WIDTH = 0.1
@@ -31,9 +31,10 @@ def _finite(c: str):
 
 def meter_daily_totals(master: DataFrame) -> DataFrame:
     """Per meter and UTC day: total actual, total estimate, rows and distinct half hours."""
-    return (master.groupBy(METER, day_bucket(TS).alias("a_date"))
+    return (with_day(master).groupBy(METER, "day")
             .agg(F.sum(READING).alias("total_actual"), F.sum(ESTIMATE).alias("total_estimate"),
-                 F.count(F.lit(1)).alias("n_rows"), F.countDistinct(TS).alias("n_half_hours")))
+                 F.count(F.lit(1)).alias("n_rows"), F.countDistinct(TS).alias("n_half_hours"))
+            .withColumnRenamed("day", "a_date"))
 
 
 def cumulative_meter_consumption(daily_totals: DataFrame) -> DataFrame:
@@ -180,9 +181,9 @@ def rolling_7day_elasticity(master: DataFrame, days: int = 7) -> DataFrame:
     Master rows are first reduced to one row per meter and day, so the window
     over a meter holds at most one row per calendar day.
     """
-    daily = master.groupBy(METER, day_bucket(TS).alias("a_date")).agg(
+    daily = with_day(master).groupBy(METER, "day").agg(
         F.sum(DEVIATION).alias("_sum"), F.count(DEVIATION).alias("_n"),
-        F.count(F.lit(1)).alias("_rows"))
+        F.count(F.lit(1)).alias("_rows")).withColumnRenamed("day", "a_date")
     w = (Window.partitionBy(METER).orderBy(F.unix_date("a_date"))
          .rangeBetween(-(days - 1), 0))
     n = F.sum("_n").over(w)
@@ -212,11 +213,11 @@ def master_fanout(master: DataFrame) -> DataFrame:
 
     NULL counts as a value in both counts.  Their sets hold the few master rows of one half hour.
     """
-    out = master.groupBy(METER, TS).agg(
+    out = with_day(master).groupBy(METER, "day", TS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.size(F.collect_set(F.struct(*FLAGS))).cast("bigint").alias("n_flag_sets"),
         F.size(F.collect_set(F.struct(READING))).cast("bigint").alias("n_readings"))
-    return out.filter(F.col("n_rows") >= 2)
+    return out.filter(F.col("n_rows") >= 2).drop("day")
 
 
 def clip_to_period(master: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
