@@ -98,6 +98,13 @@ def test_many_part_files_take_few_batches(spark, sf001, tmp_path):
     assert 1 < runs.select("batch_id").distinct().count() <= master_stream.MAX_BATCHES
 
 
+def test_a_year_of_part_files_takes_a_batch_per_extract(spark, sf001, tmp_path):
+    root = str(tmp_path / "in")
+    for name in READING_SHARDS:
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(30).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    assert master_stream.batch_files(spark, root) == 3
+
+
 def expected_alerts(readings):
     """Alerts by a plain walk over each meter's half hours."""
     half = dt.timedelta(minutes=30)

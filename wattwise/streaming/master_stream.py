@@ -33,7 +33,7 @@ from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, demand_pric
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir
-from wattwise.sources.store import any_path_matches, path_exists, read_table, replace_partitions, table_is_complete, temporarily_stored
+from wattwise.sources.store import any_path_matches, path_exists, read_table, replace_partitions, table_is_complete
 
 READING_SCHEMA = StructType([
     StructField("meter_point_id", LongType()),
@@ -43,8 +43,9 @@ READING_SCHEMA = StructType([
 STORED_READINGS = StructType([*READING_SCHEMA, StructField("month_start", DateType()), StructField("batch_id", LongType())])
 EXTRACT_GLOB = "smart_meter_consumption_filtered_q*.parquet"
 EXTRACT_NAME = r"(smart_meter_consumption_filtered_q[^/]*)\.parquet"
-# Every batch has fixed costs and looks back at earlier ones, so many part files share a batch.
-MAX_BATCHES = 8
+# Every batch has fixed costs and looks back at earlier ones, so many part files share a batch: as many as there are
+# quarterly extracts in a year.
+MAX_BATCHES = 4
 
 
 def batch_files(spark: SparkSession, folder: str) -> int:
@@ -106,12 +107,10 @@ class MasterSink:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         this_batch = F.col("batch_id") == batch_id
         # Each output is written, then read back (one partition) as the next
-        # step's input, so nothing of the batch is computed twice.  The new
-        # readings take a detour, as they must not be read from the table they
-        # are written to.
-        with temporarily_stored(rows) as new_rows:
-            replace_partitions(new_rows.select(*READING_COLUMNS, "month_start", tag), self.readings_path,
-                               ["month_start", "batch_id"])
+        # step's input, so nothing of the batch is computed twice.  Readings are
+        # written beside the partitions of earlier batches, which stay as they are.
+        replace_partitions(rows.select(*READING_COLUMNS, "month_start", tag), self.readings_path,
+                           ["month_start", "batch_id"])
         new = read_table(spark, self.readings_path).filter(this_batch).select(*READING_COLUMNS)
         master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
                                          self.inputs.profiles, new)
