@@ -43,6 +43,20 @@ def test_readings_move_once_whatever_the_size_of_the_load_profile(spark, sf001):
     assert len([k for k in keys if k.startswith("meter_point_id") and "day" in k and "regime" not in k]) == 2
 
 
+def test_intervals_are_paired_by_month_and_shares_do_not_move(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(Inputs(spark, sf001).build_master())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    pairing = [k for k in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+               if k.startswith("meter_point_id") and "regime" in k]
+    assert pairing
+    assert all("month" in k and "day" not in k for k in pairing)
+    # From the top of the plan: shares are broadcast to readings that have met their intervals already.
+    assert text.index("BroadcastHashJoin") < text.index("ShuffledHashJoin")
+
+
 def test_packed_load_profile_keeps_repeated_and_odd_times(spark):
     times = [("00:30:00", 0.1), ("00:30:00", 0.1), ("00:30:00", 0.2), ("23:30:00", 0.3), ("00:30:01.5", 0.4), ("01:00:00", 0.0)]
     rows = spark.createDataFrame([(dt.datetime.fromisoformat(f"2023-05-01 {t}"), 1, 1, 1, 1, share) for t, share in times],
