@@ -1,6 +1,7 @@
 """The streaming master: late extract files, restarts and the daily result."""
 
 import datetime as dt
+import glob
 from collections import defaultdict
 
 import pytest
@@ -9,9 +10,10 @@ from tests.support import assert_same_rows
 from tests.test_refresh import batch_master, copy_inputs
 from wattwise import streaming
 from wattwise.operators import rollups as ro
-from wattwise.operators.master import demand_price_elasticity
+from wattwise.operators.master import LoadProfiles, demand_price_elasticity
 from wattwise.operators.readings import stitch_shards
 from wattwise.plans.context import Inputs
+from wattwise.session import checkpoint_dir
 from wattwise.sources import store
 from wattwise.sources.manifest import AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS
 from wattwise.streaming import master_stream, outages
@@ -88,6 +90,18 @@ def test_stream_reads_extracts_that_are_folders_of_part_files(spark, sf001, tmp_
     assert_same_rows(got, batch_master(spark, root), "folders")
 
 
+def test_stream_packs_the_load_profile_once_and_keeps_no_copy(spark, sf001, tmp_path, monkeypatch):
+    root = copy_inputs(sf001, str(tmp_path / "in"))
+    pack, packed = LoadProfiles.pack, []
+    monkeypatch.setattr(LoadProfiles, "pack", lambda self: packed.append(pack(self)) or packed[-1])
+    steps = f"{checkpoint_dir(spark).removeprefix('file:')}/step-*"
+    before = set(glob.glob(steps))
+    sink = master_stream.run_master_stream(spark, root, str(tmp_path / "state"))
+    assert store.read_table(spark, sink.master_path).select("batch_id").distinct().count() > 1
+    assert len(packed) == 1
+    assert set(glob.glob(steps)) == before
+
+
 def test_many_part_files_take_few_batches(spark, sf001, tmp_path):
     root = str(tmp_path / "in")
     for name in READING_SHARDS:

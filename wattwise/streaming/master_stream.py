@@ -3,11 +3,10 @@
 Extract files are picked up by a file stream source; agreements, estimates
 and load profiles are static.  Each micro-batch:
 
-1. trims the rows of the second extract as the batch job does and drops
-   repeats inside the batch;
-2. removes rows already stored by earlier batches (an anti join with NULLs
-   equal, reading only the months the batch touches), which makes the
-   stored readings the stitched series;
+1. trims the rows of the second extract as the batch job does;
+2. drops repeats inside the batch and rows already stored by earlier batches
+   (one aggregation over both, with NULLs equal, reading only the months the
+   batch touches), which makes the stored readings the stitched series;
 3. builds the master rows of the new readings (a reading's master rows
    depend only on the reading and the static tables);
 4. writes readings, master rows and per-day partial sums into partitions
@@ -23,17 +22,22 @@ No watermark is used: a late reading is processed like any other.
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from wattwise.functions.time import day_bucket, month_start
-from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, demand_price_elasticity
+from wattwise.operators.master import DEVIATION, MASTER_COLUMNS, TS, LoadProfiles, demand_price_elasticity
 from wattwise.operators.readings import READING_COLUMNS, SHARD_CUTOFFS
 from wattwise.plans.context import Inputs
 from wattwise.session import checkpoint_dir
-from wattwise.sources.store import any_path_matches, path_exists, read_table, replace_partitions, table_is_complete
+from wattwise.sources.store import (
+    any_path_matches, path_exists, read_table, replace_partitions, table_is_complete, temporarily_stored,
+)
 
 READING_SCHEMA = StructType([
     StructField("meter_point_id", LongType()),
@@ -69,13 +73,18 @@ def extract_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return stream.select(*READING_COLUMNS, name.alias("_extract"))
 
 
-def trimmed_batch(batch: DataFrame) -> DataFrame:
-    """Different readings of a batch without the rows that stitching trims off their extract."""
+def trimmed_rows(batch: DataFrame) -> DataFrame:
+    """Readings of a batch, repeats included, without the rows that stitching trims off their extract."""
     keep = F.lit(True)
     for name, cutoff in SHARD_CUTOFFS.items():
         keep = keep & ((F.col("_extract") != name)
                        | (F.col(TS) > F.lit(cutoff).cast("timestamp_ntz")))
-    return batch.filter(keep).select(*READING_COLUMNS).distinct()
+    return batch.filter(keep).select(*READING_COLUMNS)
+
+
+def trimmed_batch(batch: DataFrame) -> DataFrame:
+    """Different readings among ``trimmed_rows``."""
+    return trimmed_rows(batch).distinct()
 
 
 class MasterSink:
@@ -86,24 +95,32 @@ class MasterSink:
         self.readings_path = f"{state}/readings"
         self.master_path = f"{state}/master"
         self.days_path = f"{state}/days"
+        # Closed once the stream stops: removes what was stored for its batches alone.
+        self.held = ExitStack()
+
+    @cached_property
+    def profiles(self) -> LoadProfiles:
+        """The load profiles, packed once for all batches."""
+        profiles = self.inputs.profiles
+        return replace(profiles, packed=self.held.enter_context(temporarily_stored(profiles.pack())))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = trimmed_batch(batch).withColumn("month_start", month_start(TS))
+        rows = trimmed_rows(batch).withColumn("is_stored", F.lit(False))
         if path_exists(spark, self.readings_path):
             # A repeat has the same time, hence the same month: only those
             # months of earlier batches are read (partition pruning).
-            months = [r[0] for r in rows.select("month_start").distinct().collect()]
+            months = [r[0] for r in rows.select(month_start(TS)).distinct().collect()]
             in_months = F.col("month_start").isin([m for m in months if m is not None])
             if None in months:
                 in_months = in_months | F.col("month_start").isNull()
             prior = (spark.read.schema(STORED_READINGS).parquet(self.readings_path)
-                     .filter(in_months & (F.col("batch_id") < batch_id)).alias("s"))
-            same = None
-            for c in READING_COLUMNS:
-                t = F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-                same = t if same is None else same & t
-            rows = rows.alias("n").join(prior, same, "left_anti").select("n.*")
+                     .filter(in_months & (F.col("batch_id") < batch_id)))
+            # Stored readings are all different: moved first, they aren't gathered in the memory of the tasks that read them.
+            rows = (rows.unionByName(prior.select(*READING_COLUMNS, F.lit(True).alias("is_stored")))
+                    .repartition("meter_point_id", TS))
+        rows = (rows.groupBy(*READING_COLUMNS).agg(F.bool_or("is_stored").alias("is_stored")).filter("NOT is_stored")
+                .withColumn("month_start", month_start(TS)))
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         this_batch = F.col("batch_id") == batch_id
         # Each output is written, then read back (one partition) as the next
@@ -112,8 +129,7 @@ class MasterSink:
         replace_partitions(rows.select(*READING_COLUMNS, "month_start", tag), self.readings_path,
                            ["month_start", "batch_id"])
         new = read_table(spark, self.readings_path).filter(this_batch).select(*READING_COLUMNS)
-        master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates,
-                                         self.inputs.profiles, new)
+        master = demand_price_elasticity(self.inputs.agreements, self.inputs.estimates, self.profiles, new)
         replace_partitions(master.select("*", tag), self.master_path, ["batch_id"])
         kept = read_table(spark, self.master_path).filter(this_batch)
         days = kept.groupBy(day_bucket(TS).alias("a_date")).agg(
@@ -129,10 +145,11 @@ def run_master_stream(spark: SparkSession, root: str, state: str, files_per_batc
     """
     checkpoint_dir(spark)
     sink = MasterSink(Inputs(spark, root), state)
-    query = (extract_stream(spark, root, files_per_batch).writeStream
-             .foreachBatch(sink).option("checkpointLocation", f"{state}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with sink.held:
+        query = (extract_stream(spark, root, files_per_batch).writeStream
+                 .foreachBatch(sink).option("checkpointLocation", f"{state}/_checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return sink
 
 
