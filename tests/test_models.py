@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests import golden
 from wattwise.operators import models
-from wattwise.operators.master import demand_price_elasticity, load_profiles
+from wattwise.operators.master import ESTIMATE, METER, READING, TS, demand_price_elasticity, load_profiles
 from wattwise.operators.readings import stitch_shards
 from wattwise.plans import reports
 from wattwise.sources.manifest import AGREEMENTS, COEFFICIENTS, ESTIMATES, READING_SHARDS
+from wattwise.sources.store import stored
 
 READINGS = "meter_point_id bigint, settlement_timestamp_utc timestamp_ntz, smart_meter_consumption double"
 
@@ -77,3 +78,13 @@ def test_class_breakdown_of_the_golden_master(spark):
     assert {(r.gsp_group_id, r.profile_class_id) for r in out} == {(0, 1)}
     july = [r for r in out if r.month_start == dt.date(2023, 7, 1)][0]
     assert abs(july.mean_elasticity - 0.75) < 1e-12 and july.n_meters == 1
+
+
+def test_forecast_features_scale_by_the_meters_ratio_without_moving_rows(spark):
+    at = dt.datetime(2023, 5, 1, 0, 30)
+    rows = stored(spark.createDataFrame(
+        [(1, at, 3.0, 1.0, False), (1, at, 1.0, 1.0, False), (1, at, 9.0, 2.0, True), (2, at, 5.0, 4.0, True)],
+        f"{METER} bigint, {TS} timestamp_ntz, {READING} double, {ESTIMATE} double, held_out boolean"))
+    features = models.forecast_features(rows, stored(models.meter_ratios(rows)))
+    assert sorted((r[METER], r[READING], r.scaled_estimate) for r in features.collect()) == [(1, 1, 2), (1, 3, 2), (1, 9, 4), (2, 5, 4)]
+    assert "hashpartitioning" not in features._jdf.queryExecution().executedPlan().toString()
