@@ -8,6 +8,7 @@ from wattwise.operators import rollups as ro
 from wattwise.operators.intervals import PROFILE_KEY
 from wattwise.operators.master import SHARE, TS, demand_price_elasticity, load_profiles
 from wattwise.operators.readings import stitch_shards_by_day
+from wattwise.operators.shifts import deviation_shifts
 from wattwise.plans.context import Inputs
 
 
@@ -72,3 +73,10 @@ def test_analyses_by_meter_and_day_move_the_master_no_more(spark, sf001):
     moves = plan_text(master).count("Exchange hashpartitioning")
     for analysis in (an.meter_daily_totals, an.master_fanout):
         assert plan_text(analysis(master)).count("Exchange hashpartitioning") == moves
+
+
+def test_shifts_move_daily_medians_not_master_rows(spark, sf001):
+    master = Inputs(spark, sf001).build_master(keep_day=True)
+    moves = plan_text(master).count("Exchange hashpartitioning")
+    # Only the medians, one per meter and day, go on to their meter.
+    assert plan_text(deviation_shifts(master)).count("Exchange hashpartitioning") == moves + 1

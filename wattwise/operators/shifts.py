@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattwise.functions.time import day_bucket
-from wattwise.operators.master import DEVIATION, METER, TS
+from wattwise.operators.master import DEVIATION, METER, with_day
 
 MIN_DAYS = 7
 
@@ -72,6 +71,7 @@ def deviation_shifts(master: DataFrame) -> DataFrame:
     is half the mean squared difference of successive values.
     """
     finite = F.col(DEVIATION).isNotNull() & ~F.isnan(DEVIATION) & (F.abs(DEVIATION) != F.lit(float("inf")))
-    days = master.filter(finite).groupBy(METER, day_bucket(TS).alias("a_date")).agg(F.median(DEVIATION).alias("value"))
+    days = (with_day(master).filter(finite).groupBy(METER, "day").agg(F.median(DEVIATION).alias("value"))
+            .withColumnRenamed("day", "a_date"))
     return days.groupBy(METER).applyInPandas(
         _stretches, f"{METER} bigint, start_date date, end_date date, n_days bigint, mean_deviation double, shift double")
